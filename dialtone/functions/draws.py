@@ -1,0 +1,122 @@
+"""Repeatable pseudo-random draws built on Spark's Murmur3 ``hash``.
+
+No random number generator is used: every value is a pure function of the
+row's keys and a salt, so a table comes out identical whatever the
+partitioning, the number of executors or the number of task retries.
+
+``hash`` depends on the Spark types of its arguments, so callers pass keys
+with the types the recipes fix (BIGINT ids, INT salts and indexes, STRING
+months, DATE days). The bucket is ``abs(hash) % n`` computed in BIGINT, which
+equals the 32-bit result everywhere and cannot overflow for the smallest INT.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnLike = Column | str
+
+
+def _col(c: ColumnLike) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def hash_bucket(keys: Sequence[ColumnLike], salt: int, n: int) -> Column:
+    """``abs(hash(keys..., salt)) % n`` as an INT in ``[0, n)``."""
+    h = F.hash(*[_col(k) for k in keys], F.lit(int(salt))).cast("long")
+    return (F.abs(h) % F.lit(int(n))).cast("int")
+
+
+def uniform_int(keys: Sequence[ColumnLike], salt: int, lo: int, n: int) -> Column:
+    """An INT uniformly drawn from ``lo .. lo + n - 1``."""
+    return (F.lit(int(lo)) + hash_bucket(keys, salt, n)).cast("int")
+
+
+def uniform_decimal(
+    keys: Sequence[ColumnLike],
+    salt: int,
+    lo: int | str | Decimal,
+    span: int | str | Decimal,
+    steps: int = 10000,
+) -> Column:
+    """``lo + span * b / steps`` in exact decimal arithmetic, rounded half up to 2 places.
+
+    The step fraction is a decimal (not a double), so results are exact and
+    reproducible in any SQL engine with decimal arithmetic.
+    """
+    fraction = hash_bucket(keys, salt, steps) / F.lit(Decimal(f"{steps}.0"))
+    value = F.lit(Decimal(str(lo))) + fraction * F.lit(Decimal(str(span)))
+    return F.round(value, 2).cast("decimal(10,2)")
+
+
+def cents(keys: Sequence[ColumnLike], salt: int, n: int) -> Column:
+    """A bucket in ``[0, n)`` read as hundredths: ``b / 100`` as decimal(10,2)."""
+    return F.round(hash_bucket(keys, salt, n) / F.lit(Decimal("100.0")), 2).cast("decimal(10,2)")
+
+
+def bernoulli_flag(keys: Sequence[ColumnLike], salt: int, pct: int) -> Column:
+    """True for ``pct`` percent of key values: ``b(100) < pct``."""
+    return hash_bucket(keys, salt, 100) < F.lit(int(pct))
+
+
+def weighted_choice(
+    bucket: Column, choices: Sequence[tuple[object, int]], default: object
+) -> Column:
+    """One draw against cumulative exclusive upper bounds.
+
+    ``choices`` is ``[(label, upper), ...]`` in rising order of ``upper``; the
+    first label whose bound exceeds the bucket wins, else ``default``. Project
+    the bucket once (``hash_bucket``) and pass it in, so it is not hashed
+    again for every branch.
+    """
+    expr = None
+    for label, upper in choices:
+        cond = bucket < F.lit(int(upper))
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr.otherwise(F.lit(default))
+
+
+def cascade_choice(
+    keys: Sequence[ColumnLike], branches: Sequence[tuple[object, int, int]], default: object
+) -> Column:
+    """A fresh draw for every branch, first hit wins.
+
+    ``branches`` is ``[(label, salt, pct), ...]``. Each branch hashes with its
+    own salt, so the thresholds are not cumulative shares: a later label only
+    gets the rows that missed all earlier draws.
+    """
+    expr = None
+    for label, salt, pct in branches:
+        cond = bernoulli_flag(keys, salt, pct)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr.otherwise(F.lit(default))
+
+
+def offset_date(
+    keys: Sequence[ColumnLike],
+    salt: int,
+    anchor: str,
+    n: int,
+    lo: int = 0,
+    backward: bool = False,
+) -> Column:
+    """``anchor`` plus (or minus) ``lo + b(n)`` days, as a DATE."""
+    days = (F.lit(int(lo)) + hash_bucket(keys, salt, n)).cast("int")
+    start = F.to_date(F.lit(anchor))
+    return F.date_sub(start, days) if backward else F.date_add(start, days)
+
+
+def gated_value(gate: Column, value: Column | object, default: object = None) -> Column:
+    """``value`` where ``gate`` holds, else ``default`` (NULL unless given)."""
+    v = value if isinstance(value, Column) else F.lit(value)
+    return F.when(gate, v).otherwise(F.lit(default))
+
+
+def draw_outcome(keys: Sequence[ColumnLike], salt: int, probability: Column) -> Column:
+    """1 when ``b(10000) / 10000`` is below ``probability`` (decimal compare), else 0."""
+    u = hash_bucket(keys, salt, 10000) / F.lit(Decimal("10000.0"))
+    return F.when(u < probability, F.lit(1)).otherwise(F.lit(0)).cast("int")
