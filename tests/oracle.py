@@ -32,12 +32,12 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return ("t", v)
-    if isinstance(v, (list, tuple)):
-        return ("l", tuple(_norm(x) for x in v))
-    if isinstance(v, dict):
-        return ("d", tuple(sorted((k, _norm(x)) for k, x in v.items())))
     if hasattr(v, "asDict"):
         return ("d", tuple(sorted((k, _norm(x)) for k, x in v.asDict().items())))
+    if isinstance(v, dict):
+        return ("d", tuple(sorted((k, _norm(x)) for k, x in v.items())))
+    if isinstance(v, (list, tuple)):
+        return ("l", tuple(_norm(x) for x in v))
     return ("v", v)
 
 
@@ -54,7 +54,9 @@ def _close(a, b, rel: float) -> bool:
         if math.isnan(va) and math.isnan(vb):
             return True
         return abs(va - vb) <= rel * max(1.0, abs(va), abs(vb))
-    if ta == tb == "l" and len(va) == len(vb):
+    if ta == tb and ta in ("l", "d") and len(va) == len(vb):
+        if ta == "d":
+            return all(ka == kb and _close(x, y, rel) for (ka, x), (kb, y) in zip(va, vb))
         return all(_close(x, y, rel) for x, y in zip(va, vb))
     return False
 
@@ -81,4 +83,4 @@ def assert_same(df, con, sql: str, ordered: bool = False, rel: float = 1e-9, col
         got = sorted(got, key=_sort_key)
         want = sorted(want, key=_sort_key)
     bad = [(g, w) for g, w in zip(got, want) if not all(_close(a, b, rel) for a, b in zip(g, w))]
-    assert not bad, f"{len(bad)} rows differ, first: {bad[0]}"
+    assert not bad, f"{len(bad)} rows differ, first: {str(bad[0])[:2000]}"
