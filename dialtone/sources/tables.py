@@ -79,3 +79,19 @@ RAW_TRANSCRIPTIONS_SCHEMA = T.StructType(
         T.StructField("ingestion_timestamp", T.TimestampType()),
     ]
 )
+
+
+def stream_table(
+    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Table ``name`` of a data folder read as a file stream with the table's own schema.
+
+    The path is a one-name glob, which the file stream source accepts for a
+    single Parquet file as well as for a folder of part files; new files
+    that land in a folder table are picked up by later micro-batches.
+    """
+    schema = read_table(spark, folder, name).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name}.parquet}}")
