@@ -34,7 +34,7 @@ from dialtone.functions.draws import (
 )
 from dialtone.functions.keys import format_key, parse_key
 from dialtone.functions.scoring import churn_probability
-from dialtone.operators.numbering import exclusive_prefix_sum
+from dialtone.operators.numbering import exclusive_prefix_sums
 
 START_DATE = "2023-01-01"
 CHURN_ANCHOR = "2024-10-31"
@@ -177,35 +177,75 @@ def generate_accounts(customers: DataFrame) -> DataFrame:
     )
 
 
+# Child tables: first index, last index (a per-customer draw), cap, and the
+# optional repeatable customer sample (salt, percent) they are drawn for.
+def _child_specs() -> dict[str, dict]:
+    return {
+        "usage": {"start": 0, "stop": uniform_int(["id"], 31, 3, 20), "cap": 23, "sample": None},
+        "tickets": {"start": 1, "stop": uniform_int(["id"], 41, 1, 5), "cap": None, "sample": (40, 60)},
+        "payments": {"start": 0, "stop": uniform_int(["id"], 51, 6, 18), "cap": 23, "sample": None},
+        "network": {"start": 0, "stop": uniform_int(["id"], 62, 10, 70), "cap": 79, "sample": (60, 80)},
+    }
+
+
+def _n_children(spec: dict) -> Column:
+    start, stop, cap = spec["start"], spec["stop"], spec["cap"]
+    n = F.when(stop >= start, stop - start + 1).otherwise(0)
+    if cap is not None:
+        n = F.greatest(F.least(n, F.lit(cap - start + 1)), F.lit(0))
+    if spec["sample"] is not None:
+        salt, pct = spec["sample"]
+        n = F.when(bernoulli_flag(["customer_id"], salt, pct), n).otherwise(0)
+    return n
+
+
+def child_offsets(
+    customers: DataFrame, kinds: Sequence[str] | None = None, num_partitions: int | None = None
+) -> DataFrame:
+    """Per customer: ``customer_id``, ``id`` and, per child kind, the number of children
+    before it in customer order (``_first_<kind>``).
+
+    One range sort of the customers serves every kind; customers outside a
+    kind's sample count 0 for it, so the offsets of sampled tables stay
+    gap-free.
+    """
+    specs = _child_specs()
+    chosen = list(kinds) if kinds else list(specs)
+    return exclusive_prefix_sums(
+        _customer_base(customers),
+        ["customer_id"],
+        {f"_first_{k}": _n_children(specs[k]) for k in chosen},
+        num_partitions=num_partitions,
+    )
+
+
 def _numbered_children(
-    parents: DataFrame,
-    start: int,
-    stop: Column,
+    customers: DataFrame,
+    kind: str,
     index_name: str,
-    number_name: str,
-    cap: int | None,
+    offsets: DataFrame | None,
     num_partitions: int | None,
 ) -> DataFrame:
-    """Fan parents out and give every child its gap-free number in (customer_id, index) order."""
-    with_stop = parents.withColumn("_stop", stop.cast("int"))
-    n_children = F.when(F.col("_stop") >= start, F.col("_stop") - start + 1).otherwise(0)
-    if cap is not None:
-        n_children = F.greatest(F.least(n_children, F.lit(cap - start + 1)), F.lit(0))
-    offsets = exclusive_prefix_sum(
-        with_stop, ["customer_id"], n_children, "_first", num_partitions=num_partitions
-    )
-    kids = fan_out(offsets, index_name, start, F.col("_stop"), cap)
+    """Fan customers out into ``kind`` children, each with its gap-free number ``_n``."""
+    spec = _child_specs()[kind]
+    base = offsets if offsets is not None else child_offsets(customers, [kind], num_partitions)
+    parents = base.select("customer_id", "id", F.col(f"_first_{kind}").alias("_first"))
+    if spec["sample"] is not None:
+        parents = hash_sample(parents, ["customer_id"], *spec["sample"])
+    kids = fan_out(parents, index_name, spec["start"], spec["stop"], spec["cap"])
     return kids.withColumn(
-        number_name, F.col("_first") + (F.col(index_name) - start).cast("bigint") + 1
-    ).drop("_stop", "_first")
+        "_n", F.col("_first") + (F.col(index_name) - spec["start"]).cast("bigint") + 1
+    ).drop("_first")
 
 
-def generate_usage_data(customers: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """4 to 23 consecutive months of usage per customer, ids ``USG`` + 8 digits."""
-    base = _customer_base(customers)
-    kids = _numbered_children(
-        base, 0, uniform_int(["id"], 31, 3, 20), "month_offset", "_n", 23, num_partitions
-    )
+def generate_usage_data(
+    customers: DataFrame, num_partitions: int | None = None, offsets: DataFrame | None = None
+) -> DataFrame:
+    """4 to 23 consecutive months of usage per customer, ids ``USG`` + 8 digits.
+
+    ``offsets`` may carry precomputed ``child_offsets`` to share one sort.
+    """
+    kids = _numbered_children(customers, "usage", "month_offset", offsets, num_partitions)
     first_month = offset_date(["id"], 30, START_DATE, 300)
     months = kids.select(
         format_key("USG", "_n", 8).alias("usage_id"),
@@ -229,12 +269,11 @@ def generate_usage_data(customers: DataFrame, num_partitions: int | None = None)
     )
 
 
-def generate_support_tickets(customers: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def generate_support_tickets(
+    customers: DataFrame, num_partitions: int | None = None, offsets: DataFrame | None = None
+) -> DataFrame:
     """1 to 5 tickets for a repeatable 60% of customers, ids ``TKT`` + 7 digits."""
-    sampled = hash_sample(_customer_base(customers), ["customer_id"], 40, 60)
-    kids = _numbered_children(
-        sampled, 1, uniform_int(["id"], 41, 1, 5), "ticket_num", "_n", None, num_partitions
-    )
+    kids = _numbered_children(customers, "tickets", "ticket_num", offsets, num_partitions)
     k = ["id", "ticket_num"]
     draws = kids.select(
         "_n",
@@ -266,12 +305,11 @@ def generate_support_tickets(customers: DataFrame, num_partitions: int | None =
     )
 
 
-def generate_billing_payments(customers: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def generate_billing_payments(
+    customers: DataFrame, num_partitions: int | None = None, offsets: DataFrame | None = None
+) -> DataFrame:
     """7 to 24 payments per customer, 30 days apart; a failed payment is never late."""
-    base = _customer_base(customers)
-    kids = _numbered_children(
-        base, 0, uniform_int(["id"], 51, 6, 18), "payment_num", "_n", 23, num_partitions
-    )
+    kids = _numbered_children(customers, "payments", "payment_num", offsets, num_partitions)
     first = offset_date(["id"], 50, START_DATE, 300)
     dated = kids.select(
         "_n", "customer_id", periodic_dates(first, "payment_num", days=30).alias("payment_date")
@@ -302,12 +340,11 @@ def generate_billing_payments(customers: DataFrame, num_partitions: int | None =
     )
 
 
-def generate_network_quality(customers: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def generate_network_quality(
+    customers: DataFrame, num_partitions: int | None = None, offsets: DataFrame | None = None
+) -> DataFrame:
     """11 to 80 weekly measurements for a repeatable 80% of customers, ids ``QUA`` + 8 digits."""
-    sampled = hash_sample(_customer_base(customers), ["customer_id"], 60, 80)
-    kids = _numbered_children(
-        sampled, 0, uniform_int(["id"], 62, 10, 70), "week_num", "_n", 79, num_partitions
-    )
+    kids = _numbered_children(customers, "network", "week_num", offsets, num_partitions)
     first = offset_date(["id"], 61, START_DATE, 300)
     dated = kids.select(
         "_n", "customer_id", periodic_dates(first, "week_num", days=7).alias("measurement_date")

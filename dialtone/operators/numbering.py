@@ -59,17 +59,6 @@ def _tagged(df: DataFrame, order_by: Sequence[str | Column], num_partitions: int
     ).drop("_mid")
 
 
-def _partition_offsets(stored: DataFrame, weight: Column) -> DataFrame:
-    """Exclusive running total of ``weight`` per partition: one row per partition."""
-    per_part = stored.groupBy("_part").agg(F.sum(weight).alias("_w"))
-    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # One row per written partition: small by construction, so the
-    # unpartitioned running total and the broadcast are both bounded.
-    return per_part.select(
-        "_part", (F.sum("_w").over(running) - F.col("_w")).alias("_offset")
-    )
-
-
 def gap_free_row_number(
     df: DataFrame,
     order_by: Sequence[str | Column],
@@ -85,6 +74,7 @@ def gap_free_row_number(
     stored = _tagged(df, order_by, num_partitions)
     counts = stored.groupBy("_part").agg((F.max("_local") + 1).alias("_w"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per written partition, so this window and the broadcast stay small.
     offsets = counts.select("_part", (F.sum("_w").over(running) - F.col("_w")).alias("_offset"))
     numbered = stored.join(F.broadcast(offsets), "_part", "inner")
     return numbered.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("bigint")).drop(
@@ -92,28 +82,60 @@ def gap_free_row_number(
     )
 
 
-def exclusive_prefix_sum(
+def exclusive_prefix_sums(
     df: DataFrame,
     order_by: Sequence[str | Column],
-    weight: str | Column,
-    name: str,
+    weights: dict[str, str | Column],
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``name``: the sum of ``weight`` over all rows strictly before each row in ``order_by`` order.
+    """Add one column per entry of ``weights``: the sum of that weight over all rows
+    strictly before each row in ``order_by`` order.
 
-    Used to give every parent the first surrogate number of its children, so
-    child rows can be numbered in a narrow projection after ``explode``
-    instead of sorting the (much larger) child table.
+    All sums share one sort and one materialisation. Used to give every
+    parent the first surrogate number of each kind of child, so child rows
+    are numbered in a narrow projection after ``explode`` instead of sorting
+    the (much larger) child tables.
     """
-    w = F.col(weight) if isinstance(weight, str) else weight
-    stored = _tagged(df.withColumn("_weight", w.cast("bigint")), order_by, num_partitions)
-    offsets = _partition_offsets(stored, F.col("_weight"))
+    names = list(weights)
+    tmp = {n: f"_w{i}" for i, n in enumerate(names)}
+    with_w = df.select(
+        "*",
+        *[
+            (F.col(w) if isinstance(w, str) else w).cast("bigint").alias(tmp[n])
+            for n, w in weights.items()
+        ],
+    )
+    stored = _tagged(with_w, order_by, num_partitions)
+    per_part = stored.groupBy("_part").agg(*[F.sum(tmp[n]).alias(f"{tmp[n]}_p") for n in names])
+    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per written partition: small by construction, so the
+    # unpartitioned running total and the broadcast are both bounded.
+    offsets = per_part.select(
+        "_part",
+        *[
+            (F.sum(f"{tmp[n]}_p").over(running) - F.col(f"{tmp[n]}_p")).alias(f"{tmp[n]}_o")
+            for n in names
+        ],
+    )
     within = Window.partitionBy("_part").orderBy("_local").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = stored.withColumn("_before", F.sum("_weight").over(within) - F.col("_weight"))
-    return (
-        local.join(F.broadcast(offsets), "_part", "inner")
-        .withColumn(name, (F.col("_offset") + F.col("_before")).cast("bigint"))
-        .drop("_part", "_local", "_offset", "_before", "_weight")
+    local = stored.select(
+        "*", *[(F.sum(tmp[n]).over(within) - F.col(tmp[n])).alias(f"{tmp[n]}_b") for n in names]
+    )
+    out = local.join(F.broadcast(offsets), "_part", "inner").select(
+        *df.columns,
+        *[(F.col(f"{tmp[n]}_o") + F.col(f"{tmp[n]}_b")).cast("bigint").alias(n) for n in names],
     )
+    return out
+
+
+def exclusive_prefix_sum(
+    df: DataFrame,
+    order_by: Sequence[str | Column],
+    weight: str | Column,
+    name: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over all rows strictly before each row in ``order_by`` order."""
+    return exclusive_prefix_sums(df, order_by, {name: weight}, num_partitions)

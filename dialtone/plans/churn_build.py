@@ -43,18 +43,16 @@ def build_churn_dataset(
     t: dict[str, DataFrame] = {}
     t["customers"] = create_table(gen.generate_customers(ids), f"{ns}/customers")
     t["accounts"] = create_table(gen.generate_accounts(t["customers"]), f"{ns}/accounts")
-    t["usage_data"] = create_table(
-        gen.generate_usage_data(t["customers"], num_partitions), f"{ns}/usage_data"
-    )
-    t["support_tickets"] = create_table(
-        gen.generate_support_tickets(t["customers"], num_partitions), f"{ns}/support_tickets"
-    )
-    t["billing_payments"] = create_table(
-        gen.generate_billing_payments(t["customers"], num_partitions), f"{ns}/billing_payments"
-    )
-    t["network_quality"] = create_table(
-        gen.generate_network_quality(t["customers"], num_partitions), f"{ns}/network_quality"
-    )
+    # One sort of the customers numbers all four child tables.
+    offsets = gen.child_offsets(t["customers"], num_partitions=num_partitions)
+    children = [
+        ("usage_data", gen.generate_usage_data),
+        ("support_tickets", gen.generate_support_tickets),
+        ("billing_payments", gen.generate_billing_payments),
+        ("network_quality", gen.generate_network_quality),
+    ]
+    for name, make in children:
+        t[name] = create_table(make(t["customers"], offsets=offsets), f"{ns}/{name}")
     t["churn_labels"] = create_table(
         gen.generate_churn_labels(t["customers"], t["accounts"]), f"{ns}/churn_labels"
     )
