@@ -36,6 +36,23 @@ def uniform_int(keys: Sequence[ColumnLike], salt: int, lo: int, n: int) -> Colum
     return (F.lit(int(lo)) + hash_bucket(keys, salt, n)).cast("int")
 
 
+def _half_up_div(num: Column, den: int) -> Column:
+    """``num / den`` rounded half away from zero, for integer ``num`` with ``|num| < 2**52``.
+
+    The double quotient of two such integers is off by far less than the
+    distance ``1 / den`` to the next integer, so its floor is exact.
+    """
+    half = F.lit(den)
+    twice = num * 2
+    up = F.floor((twice + half) / F.lit(2 * den))
+    down = -F.floor((-twice + half) / F.lit(2 * den))
+    return F.when(num >= 0, up).otherwise(down).cast("long")
+
+
+def _hundredths(cents: Column) -> Column:
+    return (cents.cast("decimal(12,0)") * F.lit(Decimal("0.01"))).cast("decimal(10,2)")
+
+
 def uniform_decimal(
     keys: Sequence[ColumnLike],
     salt: int,
@@ -43,19 +60,27 @@ def uniform_decimal(
     span: int | str | Decimal,
     steps: int = 10000,
 ) -> Column:
-    """``lo + span * b / steps`` in exact decimal arithmetic, rounded half up to 2 places.
+    """``lo + span * b / steps`` rounded half up to 2 places, as decimal(10,2).
 
-    The step fraction is a decimal (not a double), so results are exact and
-    reproducible in any SQL engine with decimal arithmetic.
+    The value is exact: it is computed in integer units of
+    ``1 / (scale * steps)``, where ``scale`` makes ``lo`` and ``span`` whole,
+    and only the final hundredths become a decimal. Integer arithmetic stays
+    on Spark's fast path, unlike the wide decimals that ``b / steps * span``
+    would need.
     """
-    fraction = hash_bucket(keys, salt, steps) / F.lit(Decimal(f"{steps}.0"))
-    value = F.lit(Decimal(str(lo))) + fraction * F.lit(Decimal(str(span)))
-    return F.round(value, 2).cast("decimal(10,2)")
+    lo_d, span_d = Decimal(str(lo)), Decimal(str(span))
+    places = max(0, -lo_d.as_tuple().exponent, -span_d.as_tuple().exponent)
+    scale = 10**places
+    lo_i, span_i = int(lo_d * scale), int(span_d * scale)
+    if abs(lo_i) * steps + abs(span_i) * steps >= 2**44:
+        raise ValueError("uniform_decimal bounds too large for exact integer arithmetic")
+    units = F.lit(lo_i * steps) + F.lit(span_i) * hash_bucket(keys, salt, steps).cast("long")
+    return _hundredths(_half_up_div(units * 100, scale * steps))
 
 
 def cents(keys: Sequence[ColumnLike], salt: int, n: int) -> Column:
     """A bucket in ``[0, n)`` read as hundredths: ``b / 100`` as decimal(10,2)."""
-    return F.round(hash_bucket(keys, salt, n) / F.lit(Decimal("100.0")), 2).cast("decimal(10,2)")
+    return _hundredths(hash_bucket(keys, salt, n))
 
 
 def bernoulli_flag(keys: Sequence[ColumnLike], salt: int, pct: int) -> Column:

@@ -177,17 +177,29 @@ def generate_accounts(customers: DataFrame) -> DataFrame:
     )
 
 
-# Child tables: first index, last index (a per-customer draw), cap, and the
-# optional repeatable customer sample (salt, percent) they are drawn for.
+# Child tables: first index, last index (a per-customer draw), cap, the
+# optional repeatable customer sample (salt, percent) they are drawn for, and
+# the most children one customer can have.
 def _child_specs() -> dict[str, dict]:
     return {
-        "usage": {"start": 0, "stop": uniform_int(["id"], 31, 3, 20), "cap": 23, "sample": None},
-        "tickets": {"start": 1, "stop": uniform_int(["id"], 41, 1, 5), "cap": None, "sample": (40, 60)},
-        "payments": {"start": 0, "stop": uniform_int(["id"], 51, 6, 18), "cap": 23, "sample": None},
-        "network": {"start": 0, "stop": uniform_int(["id"], 62, 10, 70), "cap": 79, "sample": (60, 80)},
+        "usage": {"start": 0, "stop": uniform_int(["id"], 31, 3, 20), "cap": 23, "sample": None, "most": 23},
+        "tickets": {"start": 1, "stop": uniform_int(["id"], 41, 1, 5), "cap": None, "sample": (40, 60), "most": 5},
+        "payments": {"start": 0, "stop": uniform_int(["id"], 51, 6, 18), "cap": 23, "sample": None, "most": 24},
+        "network": {"start": 0, "stop": uniform_int(["id"], 62, 10, 70), "cap": 79, "sample": (60, 80), "most": 80},
     }
 
 
+CHILD_ROWS_PER_TASK = 2_000_000
+
+
+def _child_tasks(customers: DataFrame, spec: dict) -> int:
+    """Tasks for a child table: at most ``CHILD_ROWS_PER_TASK`` children each, and at
+    least one per core. The parent count is one number read back from Spark."""
+    expected = customers.count() * spec["most"]
+    cores = customers.sparkSession.sparkContext.defaultParallelism
+    return max(cores, -(-expected // CHILD_ROWS_PER_TASK))
+
+
 def _n_children(spec: dict) -> Column:
     start, stop, cap = spec["start"], spec["stop"], spec["cap"]
     n = F.when(stop >= start, stop - start + 1).otherwise(0)
@@ -232,6 +244,10 @@ def _numbered_children(
     parents = base.select("customer_id", "id", F.col(f"_first_{kind}").alias("_first"))
     if spec["sample"] is not None:
         parents = hash_sample(parents, ["customer_id"], *spec["sample"])
+    # Each parent fans out into up to ``cap`` children inside its own task, so
+    # spread the parents over enough tasks for the children, not the parents.
+    tasks = num_partitions or _child_tasks(customers, spec)
+    parents = parents.repartition(tasks, "customer_id")
     kids = fan_out(parents, index_name, spec["start"], spec["stop"], spec["cap"])
     return kids.withColumn(
         "_n", F.col("_first") + (F.col(index_name) - spec["start"]).cast("bigint") + 1
