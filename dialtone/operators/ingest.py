@@ -336,12 +336,14 @@ docs AS (
 ),
 good AS (
   SELECT transcript_uri, transcript_json,
-    coalesce(json_extract_string(transcript_json, '$.results.transcripts[0].transcript'), '') AS transcript_text
+    coalesce(CASE WHEN json_valid(transcript_json)
+      THEN json_extract_string(transcript_json, '$.results.transcripts[0].transcript') END, '') AS transcript_text
   FROM docs
-  WHERE json_valid(transcript_json) AND json_type(transcript_json) = 'OBJECT'
-    AND (coalesce(json_type(transcript_json, '$.results.transcripts'), 'NULL') = 'NULL'
-         OR (json_type(transcript_json, '$.results.transcripts') = 'ARRAY'
-             AND json_array_length(transcript_json, '$.results.transcripts') > 0))
+  WHERE CASE WHEN CASE WHEN json_valid(transcript_json) THEN json_type(transcript_json) = 'OBJECT' ELSE false END
+    THEN coalesce(json_type(transcript_json, '$.results.transcripts'), 'NULL') = 'NULL'
+      OR (json_type(transcript_json, '$.results.transcripts') = 'ARRAY'
+          AND json_array_length(transcript_json, '$.results.transcripts') > 0)
+    ELSE false END
 ),
 first_sub AS (
   SELECT job_name, file_key, file_name FROM (

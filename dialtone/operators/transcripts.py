@@ -212,10 +212,15 @@ SELECT job_name, CAST(pos AS INTEGER) AS item_index, item.type AS item_type,
 FROM i
 """
 
-_USABLE = """(json_valid(transcript_json) AND json_type(transcript_json) = 'OBJECT'
-  AND (coalesce(json_type(transcript_json, '$.results.transcripts'), 'NULL') = 'NULL'
-       OR (json_type(transcript_json, '$.results.transcripts') = 'ARRAY'
-           AND json_array_length(transcript_json, '$.results.transcripts') > 0)))"""
+# DuckDB evaluates both sides of AND, so every JSON function is guarded by
+# json_valid inside a CASE, which only evaluates the rows it selects.
+_IS_OBJECT = """CASE WHEN json_valid(transcript_json) THEN json_type(transcript_json) = 'OBJECT' ELSE false END"""
+
+_USABLE = f"""(CASE WHEN {_IS_OBJECT} THEN
+    coalesce(json_type(transcript_json, '$.results.transcripts'), 'NULL') = 'NULL'
+    OR (json_type(transcript_json, '$.results.transcripts') = 'ARRAY'
+        AND json_array_length(transcript_json, '$.results.transcripts') > 0)
+  ELSE false END)"""
 
 EXTRACT_TRANSCRIPT_SQL = f"""
 SELECT transcript_uri, {_USABLE} AS usable,
@@ -228,8 +233,7 @@ FROM transcript_docs
 
 QUARANTINE_BAD_TRANSCRIPTS_SQL = f"""
 SELECT transcript_uri,
-  CASE WHEN NOT (json_valid(transcript_json) AND json_type(transcript_json) = 'OBJECT') THEN 'malformed'
-       ELSE 'empty_transcripts' END AS reason,
+  CASE WHEN NOT {_IS_OBJECT} THEN 'malformed' ELSE 'empty_transcripts' END AS reason,
   transcript_json
 FROM transcript_docs
 WHERE NOT {_USABLE}
