@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialtone.functions.scoring import churn_score
@@ -170,10 +170,24 @@ def churn_stats(frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def tenure_band(tenure: Column | str = "tenure_months") -> Column:
+    """The risk rule's tenure bands: ``under 6``, ``6-11``, ``12-36``, ``over 36`` (NULL stays NULL)."""
+    t = F.col(tenure) if isinstance(tenure, str) else tenure
+    return (
+        F.when(t < 6, F.lit("under 6"))
+        .when(t < 12, F.lit("6-11"))
+        .when(t <= 36, F.lit("12-36"))
+        .when(t > 36, F.lit("over 36"))
+    )
+
+
+def churn_rate_by_tenure_band(c360: DataFrame) -> DataFrame:
+    """Churn totals and percentage per tenure band of the customer 360 rows."""
+    return churn_stats(c360.withColumn("tenure_band", tenure_band()), by=["tenure_band"])
+
+
 def churn_reason_breakdown(labels: DataFrame) -> DataFrame:
     """Churners per stated reason (NULL reasons form their own row) and their share."""
-    from pyspark.sql import Window
-
     per_reason = (
         labels.filter(F.col("churned") == 1)
         .groupBy("churn_reason")
@@ -284,6 +298,17 @@ CHURN_RATE_BY_PLAN_SQL = churn_rate_by_sql("plan_type")
 CHURN_RATE_BY_CONTRACT_SQL = churn_rate_by_sql("contract_type")
 CHURN_RATE_BY_STATE_SQL = churn_rate_by_sql("state")
 
+CHURN_RATE_BY_TENURE_BAND_SQL = f"""
+WITH c360 AS ({CUSTOMER_360_SQL}),
+b AS (SELECT *, CASE WHEN tenure_months < 6 THEN 'under 6' WHEN tenure_months < 12 THEN '6-11'
+                     WHEN tenure_months <= 36 THEN '12-36' WHEN tenure_months > 36 THEN 'over 36' END AS tenure_band
+      FROM c360),
+t AS (SELECT tenure_band, COUNT(*) AS total, COUNT(*) FILTER (WHERE churned = 1) AS churned FROM b GROUP BY tenure_band)
+SELECT tenure_band, total, churned, total - churned AS active,
+  CAST((20000 * churned + total) // (2 * total) AS DOUBLE) / 100 AS churn_rate
+FROM t
+"""
+
 CHURN_REASON_BREAKDOWN_SQL = """
 WITH r AS (SELECT churn_reason, COUNT(*) AS churned_customers FROM churn_labels WHERE churned = 1 GROUP BY churn_reason),
 t AS (SELECT SUM(churned_customers) AS n FROM r)

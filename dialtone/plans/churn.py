@@ -74,6 +74,11 @@ def churn_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return cr.churn_stats(customer_360(spark, data_dir), by=["state"])
 
 
+def churn_rate_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn totals and percentage per tenure band (the risk rule's bands) over customer 360 rows."""
+    return cr.churn_rate_by_tenure_band(customer_360(spark, data_dir))
+
+
 def churn_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churners and their share per stated churn reason."""
     return cr.churn_reason_breakdown(_t(spark, data_dir, "churn_labels"))

@@ -20,6 +20,7 @@ CASES = [
     (churn.churn_rate_by_plan, cr.CHURN_RATE_BY_PLAN_SQL, False),
     (churn.churn_rate_by_contract, cr.CHURN_RATE_BY_CONTRACT_SQL, False),
     (churn.churn_rate_by_state, cr.CHURN_RATE_BY_STATE_SQL, False),
+    (churn.churn_rate_by_tenure_band, cr.CHURN_RATE_BY_TENURE_BAND_SQL, False),
     (churn.churn_reason_breakdown, cr.CHURN_REASON_BREAKDOWN_SQL, False),
     (churn.table_counts, tc.TABLE_COUNTS_SQL, False),
     (churn.validate_churn_tables, tc.VALIDATE_CHURN_TABLES_SQL, False),
