@@ -1,8 +1,8 @@
 """Endpoint policy audit: classify serving endpoints against a model prefix and an allow-list.
 
 The allow-list is a handful of model names supplied by the caller, so it is
-built as a literal frame of known, tiny size and broadcast; the inventory
-is never shuffled for the classification.
+matched as an in-expression hash set inside each task: the inventory is
+classified in one pass with no join and no shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Allow-lists up to this size are matched as an in-expression hash set;
+# longer ones are joined, with the strategy left to Spark's size estimates.
+INLINE_ALLOW_LIST_LIMIT = 10_000
+
+
 def classify_endpoints(inventory: DataFrame, allow_list: Sequence[str], prefix: str) -> DataFrame:
     """Label every endpoint ``skipped``, ``approved`` or ``restricted``.
 
@@ -21,17 +26,23 @@ def classify_endpoints(inventory: DataFrame, allow_list: Sequence[str], prefix:
     ``restricted``: any other prefixed name; it carries a planned limit of 0
     calls per minute. Approved endpoints count with or without a gateway.
     """
-    spark = inventory.sparkSession
-    allowed = spark.createDataFrame([(n,) for n in sorted(set(allow_list))], "_allowed string")
+    names = sorted(set(allow_list))
     name = F.col("name")
+    if len(names) <= INLINE_ALLOW_LIST_LIMIT:
+        rows = inventory
+        allowed = F.coalesce(name.isin(names), F.lit(False)) if names else F.lit(False)
+    else:
+        spark = inventory.sparkSession
+        listed = spark.createDataFrame([(n,) for n in names], "_allowed string")
+        rows = inventory.join(listed, name == F.col("_allowed"), "left")
+        allowed = F.col("_allowed").isNotNull()
     prefixed = F.coalesce(name.startswith(prefix) & (F.length(name) > 0), F.lit(False))
-    joined = inventory.join(F.broadcast(allowed), name == F.col("_allowed"), "left")
     action = (
         F.when(~prefixed, F.lit("skipped"))
-        .when(F.col("_allowed").isNotNull(), F.lit("approved"))
+        .when(allowed, F.lit("approved"))
         .otherwise(F.lit("restricted"))
     )
-    return joined.select(
+    return rows.select(
         "endpoint_id",
         "workspace_id",
         "name",

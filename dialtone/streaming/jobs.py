@@ -161,10 +161,7 @@ def transcript_ingest(
         )
         existing = read_existing(spark, raw_path)
         if existing is not None:
-            known = existing.select("job_name").join(
-                F.broadcast(rows.select("job_name")), "job_name", "left_semi"
-            )
-            rows = rows.join(known, "job_name", "left_anti")
+            rows = rows.join(existing.select("job_name").distinct(), "job_name", "left_anti")
         append_evolving(rows, raw_path)
 
     return (
