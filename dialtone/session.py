@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(
@@ -21,12 +22,15 @@ def build_session(
     master: str | None = None,
     shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
+    rocksdb_state: bool = True,
 ) -> SparkSession:
     """Create or reuse a session with the settings the library relies on.
 
     Session time zone is UTC (all stored timestamps are UTC), AQE is on so
     shuffle partitions coalesce and skewed joins split at run time, and the
-    web UI stays off.
+    web UI stays off. Streaming state (de-duplication keys, first statuses
+    per job) lives in RocksDB on executor disk rather than on the JVM heap,
+    since it grows with the number of distinct keys.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -43,6 +47,8 @@ def build_session(
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     spark = builder.getOrCreate()
     if checkpoint_dir and spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
