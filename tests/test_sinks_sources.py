@@ -73,3 +73,37 @@ def test_read_transcript_docs_is_byte_exact(spark):
             fh.write(text)
     got = {r.file_name: r.transcript_json for r in read_transcript_docs(spark, folder).collect()}
     assert got == docs
+
+
+def test_conform_and_records_keep_one_schema(spark):
+    from dialtone.sources.tables import FILE_LISTING_SCHEMA, conform_records, records_frame
+
+    ragged = records_frame(spark, [{"file_key": "a/x.wav"}, {"file_key": "b/y.mp3", "size_bytes": 3}], FILE_LISTING_SCHEMA)
+    assert ragged.schema == FILE_LISTING_SCHEMA
+    assert sorted((r.file_key, r.size_bytes) for r in ragged.collect()) == [("a/x.wav", None), ("b/y.mp3", 3)]
+    partial = spark.createDataFrame([("k", 7, "extra")], "file_key string, size_bytes int, junk string")
+    out = conform_records(partial, FILE_LISTING_SCHEMA)
+    assert out.columns == FILE_LISTING_SCHEMA.names
+    assert dict(out.dtypes)["size_bytes"] == "bigint" and out.first().last_modified is None
+    empty = records_frame(spark, [], FILE_LISTING_SCHEMA)
+    assert empty.count() == 0 and empty.schema == FILE_LISTING_SCHEMA
+
+
+def test_tables_views_and_namespaces(spark):
+    from dialtone.sources.sinks import create_view, replace_table, reset_namespace
+    from dialtone.sources.tables import scan_table
+
+    root = fresh_folder(spark, "ns_root")
+    ns1 = reset_namespace(spark, root, ["made_up_view"])
+    ns2 = reset_namespace(spark, root, ["made_up_view"])
+    assert ns1 != ns2 and ns1.startswith(root)
+    path = f"{ns1}/t"
+    create_table(spark.createDataFrame([(1,), (2,)], "x int"), path)
+    with pytest.raises(Exception):
+        create_table(spark.createDataFrame([(3,)], "x int"), path)
+    assert sorted(r.x for r in replace_table(spark.createDataFrame([(5,)], "x int"), path).collect()) == [5]
+    view = create_view(spark, "made_up_view", scan_table(spark, path, ["x"]))
+    assert [r.x for r in view.collect()] == [5]
+    assert [r.y for r in create_view(spark, "made_up_view", "SELECT 9 AS y").collect()] == [9]
+    reset_namespace(spark, root, ["made_up_view"])
+    assert not spark.catalog.tableExists("made_up_view")
