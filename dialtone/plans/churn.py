@@ -15,7 +15,7 @@ from dialtone.operators import table_checks as tc
 from dialtone.operators import usage_reports as ur
 from dialtone.operators.numbering import gap_free_row_number
 from dialtone.session import fresh_folder
-from dialtone.sources.sinks import create_table
+from dialtone.sources.sinks import create_table, create_tables
 from dialtone.sources.tables import read_table
 
 
@@ -98,10 +98,10 @@ def validate_churn_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = fresh_folder(spark, "validated")
     tables = {n: _t(spark, data_dir, n) for n in tc.CHURN_TABLES}
-    quarantine = create_table(tc.validate_churn_tables(tables), f"{out}/quarantine")
-    for name, df in tables.items():
-        create_table(tc.passing_rows(name, df), f"{out}/{name}_clean")
-    return quarantine.select("table_name", "row_id", "rule")
+    frames = {f"{out}/quarantine": tc.validate_churn_tables(tables)}
+    frames.update({f"{out}/{n}_clean": tc.passing_rows(n, df) for n, df in tables.items()})
+    stored = create_tables(frames)
+    return stored[f"{out}/quarantine"].select("table_name", "row_id", "rule")
 
 
 def orphan_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:

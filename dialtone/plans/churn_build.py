@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dialtone.operators import churn_reports as cr
 from dialtone.operators import generate as gen
 from dialtone.operators.table_checks import table_counts
-from dialtone.sources.sinks import create_table, create_view, reset_namespace
+from dialtone.sources.sinks import create_table, create_tables, create_view, reset_namespace
 
 CHURN_TABLE_NAMES = [
     "customers",
@@ -51,11 +51,11 @@ def build_churn_dataset(
         ("billing_payments", gen.generate_billing_payments),
         ("network_quality", gen.generate_network_quality),
     ]
-    for name, make in children:
-        t[name] = create_table(make(t["customers"], offsets=offsets), f"{ns}/{name}")
-    t["churn_labels"] = create_table(
-        gen.generate_churn_labels(t["customers"], t["accounts"]), f"{ns}/churn_labels"
-    )
+    frames = {f"{ns}/{name}": make(t["customers"], offsets=offsets) for name, make in children}
+    frames[f"{ns}/churn_labels"] = gen.generate_churn_labels(t["customers"], t["accounts"])
+    stored = create_tables(frames)
+    for name in [n for n, _ in children] + ["churn_labels"]:
+        t[name] = stored[f"{ns}/{name}"]
 
     support = create_view(spark, "customer_support_summary", cr.customer_support_summary(t["support_tickets"]))
     create_view(spark, "latest_usage", cr.latest_usage(t["usage_data"]))

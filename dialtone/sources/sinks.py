@@ -10,6 +10,7 @@ from the lineage that produced them.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,18 @@ def create_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def create_tables(frames: dict[str, DataFrame], max_parallel: int = 4) -> dict[str, DataFrame]:
+    """Write several independent tables (``path -> frame``) as concurrent Spark jobs.
+
+    Jobs submitted from separate threads share the cluster, so small
+    tables do not wait for each other and large ones overlap their tails.
+    Returns each table read back, keyed by path.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(frames)))) as pool:
+        futures = {path: pool.submit(create_table, df, path) for path, df in frames.items()}
+        return {path: f.result() for path, f in futures.items()}
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Rebuild the table at ``path`` in full from ``df``."""
     df.write.mode("overwrite").parquet(path)
