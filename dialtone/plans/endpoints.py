@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dialtone.operators import policy
 from dialtone.session import fresh_folder
-from dialtone.sources.sinks import create_table
+from dialtone.sources.sinks import create_tables
 from dialtone.sources.tables import read_table
 
 # Audit parameters: foundation-model endpoints carry this name prefix, and
@@ -62,10 +62,10 @@ def run_audit(spark: SparkSession, inventory: DataFrame, out_dir: str) -> dict[s
     anything is written.
     """
     classified = policy.classify_endpoints(inventory, ALLOW_LIST, MODEL_PREFIX)
-    return {
-        "planned_rate_limits": create_table(
-            policy.planned_rate_limits(classified), f"{out_dir}/planned_rate_limits"
-        ),
-        "outcomes": create_table(policy.audit_outcomes(classified), f"{out_dir}/outcomes"),
-        "counters": create_table(policy.policy_summary(classified), f"{out_dir}/counters"),
+    outputs = {
+        "planned_rate_limits": policy.planned_rate_limits(classified),
+        "outcomes": policy.audit_outcomes(classified),
+        "counters": policy.policy_summary(classified),
     }
+    stored = create_tables({f"{out_dir}/{name}": df for name, df in outputs.items()})
+    return {name: stored[f"{out_dir}/{name}"] for name in outputs}
