@@ -160,6 +160,51 @@ def churn_feature_table(
     )
 
 
+def billing_payment_stats(payments: DataFrame) -> DataFrame:
+    """Per payment method and payment month: payments, failure and late rates, mean days late.
+
+    Rates are percentages of the group's payments, rounded half up to 2
+    places from the exact ratio; ``avg_days_late`` averages late payments
+    only (NULL when none was late).
+    """
+    grouped = payments.groupBy(
+        "payment_method", F.date_format("payment_date", "yyyy-MM").alias("payment_month")
+    ).agg(
+        F.count(F.lit(1)).alias("n_payments"),
+        F.count_if(F.col("payment_status") == "Failed").alias("n_failed"),
+        F.count_if(F.col("late_payment")).alias("n_late"),
+        F.avg(F.when(F.col("late_payment"), F.col("days_late").cast("double"))).alias("avg_days_late"),
+        F.sum("amount").cast("decimal(20,2)").alias("total_amount"),
+    )
+    return grouped.select(
+        "payment_method",
+        "payment_month",
+        "n_payments",
+        pct_half_up("n_failed", "n_payments").alias("failed_pct"),
+        pct_half_up("n_late", "n_payments").alias("late_pct"),
+        "avg_days_late",
+        "total_amount",
+    )
+
+
+def billing_payment_stats_sql(payments_sql: str) -> str:
+    """Reference SQL (DuckDB) for ``billing_payment_stats`` over the rows of ``payments_sql``."""
+    return f"""
+WITH p AS ({payments_sql}),
+g AS (SELECT payment_method, strftime(payment_date, '%Y-%m') AS payment_month, COUNT(*) AS n_payments,
+        COUNT(*) FILTER (WHERE payment_status = 'Failed') AS n_failed,
+        COUNT(*) FILTER (WHERE late_payment) AS n_late,
+        AVG(CASE WHEN late_payment THEN CAST(days_late AS DOUBLE) END) AS avg_days_late,
+        CAST(SUM(amount) AS DECIMAL(20,2)) AS total_amount
+      FROM p GROUP BY ALL)
+SELECT payment_method, payment_month, n_payments,
+  CAST((20000 * n_failed + n_payments) // (2 * n_payments) AS DOUBLE) / 100 AS failed_pct,
+  CAST((20000 * n_late + n_payments) // (2 * n_payments) AS DOUBLE) / 100 AS late_pct,
+  avg_days_late, total_amount
+FROM g
+"""
+
+
 def approx_usage_quantiles(usage: DataFrame, accounts: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per plan type: exact row count and approximate median and 90th percentile of data usage.
 

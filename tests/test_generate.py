@@ -161,3 +161,15 @@ def test_exclusive_prefix_sum(spark):
     df = spark.createDataFrame([(k, w) for k, w in zip("dbcae", [4, 0, 2, 1, 3])], "k string, w int")
     got = {r.k: r.s for r in exclusive_prefix_sum(df, ["k"], "w", "s", num_partitions=3).collect()}
     assert got == {"a": 0, "b": 1, "c": 1, "d": 3, "e": 7}
+
+
+def test_billing_payment_stats_matches_sql(spark, tables):
+    import duckdb
+
+    from dialtone.operators.usage_reports import billing_payment_stats, billing_payment_stats_sql
+    from tests.oracle import assert_same
+
+    payments = tables["billing_payments"]
+    con = duckdb.connect()
+    con.register("payments", payments.toPandas())
+    assert_same(billing_payment_stats(payments), con, billing_payment_stats_sql("SELECT * FROM payments"))
