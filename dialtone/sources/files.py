@@ -38,7 +38,7 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
         )
         listed.schema  # resolve now so a missing folder surfaces here
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
+        if err.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], FILE_LISTING_SCHEMA)
         raise
     root_path = re.escape(_strip_scheme(root) + "/")
