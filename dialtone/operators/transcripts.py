@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialtone.functions import transcript_json as tj
+from dialtone.operators.numbering import exclusive_prefix_sums
 
 
 def extract_transcript(docs: DataFrame) -> DataFrame:
@@ -133,6 +134,63 @@ def speaker_talk_time(utterances: DataFrame) -> DataFrame:
     )
 
 
+def speaker_overlap(utterances: DataFrame) -> DataFrame:
+    """Per call: segments, talk seconds, seconds covered by any speaker, and overlap seconds.
+
+    Talk seconds double-count time where speakers overlap; covered seconds
+    count it once, so their difference is the overlap. Segments need a
+    numeric start and an end after it to count.
+
+    Covered time is the union of the call's segments. Each segment becomes a
+    +1 event at its start and a -1 event at its end. One range-sorted pass
+    gives every event its global position and the running sum of the deltas
+    before it; every call's deltas sum to zero, so the count resets between
+    calls without partitioning by call. Joining each event to the next by
+    position (an equi-join on unique numbers) gives the gaps, and a gap
+    counts while the running count is positive. No task ever holds a whole
+    call, however many segments it has.
+    """
+    seg = utterances.filter(
+        F.col("start_time_seconds").isNotNull()
+        & F.col("end_time_seconds").isNotNull()
+        & (F.col("end_time_seconds") > F.col("start_time_seconds"))
+    )
+    events = seg.select(
+        "job_name",
+        F.explode(
+            F.array(
+                F.struct(F.col("start_time_seconds").alias("t"), F.lit(1).alias("delta")),
+                F.struct(F.col("end_time_seconds").alias("t"), F.lit(-1).alias("delta")),
+            )
+        ).alias("e"),
+    ).select("job_name", "e.t", "e.delta")
+    placed = exclusive_prefix_sums(
+        events, ["job_name", "t", "delta"], {"_pos": F.lit(1), "_before": F.col("delta")}
+    ).withColumn("_open", F.col("_before") + F.col("delta"))
+    nxt = placed.select(
+        F.col("job_name").alias("_job"), (F.col("_pos") - 1).alias("_pos"), F.col("t").alias("_t_next")
+    )
+    gaps = placed.filter(F.col("_open") > 0).join(nxt, "_pos", "inner").filter(
+        F.col("_job") == F.col("job_name")
+    )
+    covered = gaps.groupBy("job_name").agg(
+        F.sum(F.col("_t_next") - F.col("t")).alias("covered_seconds")
+    )
+    talk = seg.groupBy("job_name").agg(
+        F.count(F.lit(1)).alias("n_segments"),
+        F.sum(F.col("end_time_seconds") - F.col("start_time_seconds")).alias("talk_seconds"),
+    )
+    return talk.join(covered, "job_name", "left").select(
+        "job_name",
+        "n_segments",
+        F.round("talk_seconds", 6).alias("talk_seconds"),
+        F.round(F.coalesce("covered_seconds", F.lit(0.0)), 6).alias("covered_seconds"),
+        F.round(F.col("talk_seconds") - F.coalesce("covered_seconds", F.lit(0.0)), 6).alias(
+            "overlap_seconds"
+        ),
+    )
+
+
 def transcript_words(raw: DataFrame) -> DataFrame:
     """One row per word or punctuation item of every raw document, with its position."""
     items = raw.select("job_name", F.posexplode(tj.word_items("transcript_json")).alias("_i", "_w"))
@@ -197,6 +255,22 @@ SELECT job_name, file_key, file_name, transcript_text,
 FROM raw_transcriptions WHERE transcription_timestamp IS NOT NULL
 """
 
+SPEAKER_OVERLAP_SECONDS_SQL = f"""
+WITH {UTTERANCES_CTE},
+valid AS (SELECT job_name, start_time_seconds AS s, end_time_seconds AS e FROM utt
+        WHERE start_time_seconds IS NOT NULL AND end_time_seconds IS NOT NULL AND end_time_seconds > start_time_seconds),
+ev AS (SELECT job_name, s AS t, 1 AS delta FROM valid UNION ALL SELECT job_name, e, -1 FROM valid),
+run AS (SELECT job_name, t,
+          SUM(delta) OVER (PARTITION BY job_name ORDER BY t, delta ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS open_count,
+          LEAD(t) OVER (PARTITION BY job_name ORDER BY t, delta) AS t_next
+        FROM ev),
+cov AS (SELECT job_name, SUM(t_next - t) AS covered FROM run WHERE open_count > 0 AND t_next IS NOT NULL GROUP BY job_name),
+talk AS (SELECT job_name, COUNT(*) AS n_segments, SUM(e - s) AS talk FROM valid GROUP BY job_name)
+SELECT talk.job_name, n_segments, round(talk, 6) AS talk_seconds, round(coalesce(covered, 0), 6) AS covered_seconds,
+  round(talk - coalesce(covered, 0), 6) AS overlap_seconds
+FROM talk LEFT JOIN cov ON cov.job_name = talk.job_name
+"""
+
 TRANSCRIPT_WORDS_SQL = """
 WITH l AS (
   SELECT job_name, from_json(json_extract(transcript_json, '$.results.items'),

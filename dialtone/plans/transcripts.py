@@ -104,6 +104,11 @@ def speaker_talk_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.speaker_talk_time(tr.utterances_from_raw(_t(spark, data_dir, "raw_transcriptions")))
 
 
+def speaker_overlap_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per call: talk seconds, seconds covered by any speaker, and overlapping seconds."""
+    return tr.speaker_overlap(tr.utterances_from_raw(_t(spark, data_dir, "raw_transcriptions")))
+
+
 def transcript_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word and punctuation item of the ingested transcripts."""
     return tr.transcript_words(_t(spark, data_dir, "raw_transcriptions"))

@@ -189,3 +189,17 @@ def test_files_to_retry_reasons(spark):
     docs = spark.createDataFrame([("u1", VALID_DOC), ("u5", "{bad")], DOCS)
     got = {r.file_key: r.reason for r in ingest.files_to_retry(jobs, outcomes, docs).collect()}
     assert got == {"f2": "job_failed", "f3": "submit_failed", "f4": "timed_out", "f5": "no_result"}
+
+
+def test_speaker_overlap_counts_shared_time_once(spark):
+    rows = [
+        ("c1", "a", 0.0, 4.0), ("c1", "b", 2.0, 6.0), ("c1", "a", 10.0, 12.0),
+        ("c2", "a", 0.0, 10.0), ("c2", "b", 2.0, 3.0), ("c2", "b", 3.0, 3.0),
+        ("c3", "a", None, 5.0), ("c3", "b", 1.0, 2.0),
+    ]
+    utt = spark.createDataFrame(
+        rows, "job_name string, speaker_label string, start_time_seconds double, end_time_seconds double"
+    )
+    got = {r.job_name: (r.n_segments, r.talk_seconds, r.covered_seconds, r.overlap_seconds)
+           for r in tr.speaker_overlap(utt).collect()}
+    assert got == {"c1": (3, 10.0, 8.0, 2.0), "c2": (2, 11.0, 10.0, 1.0), "c3": (1, 1.0, 1.0, 0.0)}

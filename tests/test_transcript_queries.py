@@ -27,6 +27,7 @@ CASES = [
     (transcripts.call_summary, tr.CALL_SUMMARY_SQL),
     (transcripts.speaker_talk_time, tr.SPEAKER_TALK_TIME_SQL),
     (transcripts.transcript_words, tr.TRANSCRIPT_WORDS_SQL),
+    (transcripts.speaker_overlap_seconds, tr.SPEAKER_OVERLAP_SECONDS_SQL),
     (endpoints.classify_endpoints, endpoints.CLASSIFY_ENDPOINTS_SQL),
     (endpoints.policy_summary, endpoints.POLICY_SUMMARY_SQL),
     (endpoints.policy_summary_by_workspace, endpoints.POLICY_SUMMARY_BY_WORKSPACE_SQL),
