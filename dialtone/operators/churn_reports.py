@@ -186,6 +186,20 @@ def churn_rate_by_tenure_band(c360: DataFrame) -> DataFrame:
     return churn_stats(c360.withColumn("tenure_band", tenure_band()), by=["tenure_band"])
 
 
+def churn_by_registration_cohort(customers: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per registration month: labelled customers, churners, active and churn percentage.
+
+    Labels join their customer on ``customer_id``; labels of unknown
+    customers drop out, and a customer without a registration date forms
+    the NULL cohort.
+    """
+    cohorts = customers.select(
+        "customer_id", F.date_format("registration_date", "yyyy-MM").alias("registration_month")
+    )
+    joined = labels.select("customer_id", "churned").join(cohorts, "customer_id", "inner")
+    return churn_stats(joined, by=["registration_month"])
+
+
 def churn_reason_breakdown(labels: DataFrame) -> DataFrame:
     """Churners per stated reason (NULL reasons form their own row) and their share."""
     per_reason = (
@@ -309,6 +323,16 @@ SELECT tenure_band, total, churned, total - churned AS active,
 FROM t
 """
 
+CHURN_BY_REGISTRATION_COHORT_SQL = """
+WITH j AS (SELECT strftime(c.registration_date, '%Y-%m') AS registration_month, l.churned
+           FROM churn_labels l JOIN customers c ON c.customer_id = l.customer_id),
+t AS (SELECT registration_month, COUNT(*) AS total, COUNT(*) FILTER (WHERE churned = 1) AS churned
+      FROM j GROUP BY registration_month)
+SELECT registration_month, total, churned, total - churned AS active,
+  CAST((20000 * churned + total) // (2 * total) AS DOUBLE) / 100 AS churn_rate
+FROM t
+"""
+
 CHURN_REASON_BREAKDOWN_SQL = """
 WITH r AS (SELECT churn_reason, COUNT(*) AS churned_customers FROM churn_labels WHERE churned = 1 GROUP BY churn_reason),
 t AS (SELECT SUM(churned_customers) AS n FROM r)

@@ -79,6 +79,13 @@ def churn_rate_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return cr.churn_rate_by_tenure_band(customer_360(spark, data_dir))
 
 
+def churn_by_registration_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn totals and percentage per customer registration month."""
+    return cr.churn_by_registration_cohort(
+        _t(spark, data_dir, "customers"), _t(spark, data_dir, "churn_labels")
+    )
+
+
 def churn_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churners and their share per stated churn reason."""
     return cr.churn_reason_breakdown(_t(spark, data_dir, "churn_labels"))
