@@ -14,6 +14,7 @@ the appended rows the same, and a rerun after a stop appends nothing.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,18 +43,24 @@ def ingest_transcripts(
     """
     raw = read_existing(spark, raw_path)
     files = ingest.filter_audio_files(listing)
-    manifest = create_table(
-        ingest.job_manifest(ingest.unprocessed_files(files, raw), media_root, run_ts),
-        f"{out_dir}/job_manifest",
-    )
+    manifest_df = ingest.job_manifest(ingest.unprocessed_files(files, raw), media_root, run_ts)
     outcomes = ingest.job_outcomes(jobs, status_log)
     batch = ingest.new_raw_transcriptions(outcomes, jobs, docs, run_ts)
     if raw is not None:
         batch = batch.join(raw.select("job_name").distinct(), "job_name", "left_anti")
-    staged = create_table(batch, f"{out_dir}/batch")
+    # The manifest and the staged batch are independent jobs; run them together.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        manifest_job = pool.submit(create_table, manifest_df, f"{out_dir}/job_manifest")
+        staged = create_table(batch, f"{out_dir}/batch")
+        manifest = manifest_job.result()
     stored_raw = append_evolving(staged, raw_path)
-    calls = replace_table(tr.call_transcripts(stored_raw, run_ts), f"{out_dir}/call_transcripts")
-    utterances = replace_table(tr.speaker_utterances(calls), f"{out_dir}/speaker_utterances")
+    # Both derived tables are rebuilt from the whole stored raw table.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        calls_job = pool.submit(
+            replace_table, tr.call_transcripts(stored_raw, run_ts), f"{out_dir}/call_transcripts"
+        )
+        utterances = replace_table(tr.utterances_from_raw(stored_raw), f"{out_dir}/speaker_utterances")
+        calls = calls_job.result()
     summary = create_table(tr.call_summary(utterances), f"{out_dir}/call_summary")
     return {
         "appended": staged,

@@ -26,7 +26,9 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
 
     Keys are relative to ``root``. Only file metadata is read: the
     ``binaryFile`` source skips the ``content`` column when it is not
-    selected. A missing folder gives a typed empty frame.
+    selected. A missing folder gives a typed empty frame. As for every Spark
+    file source, hidden names (starting with ``_`` or ``.``) and zero-length
+    files are not listed; pass an inventory table instead where they matter.
     """
     base = f"{root.rstrip('/')}/{prefix.lstrip('/')}" if prefix else root
     try:
