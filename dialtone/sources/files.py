@@ -6,6 +6,7 @@ the executors, and neither pulls file contents through the driver.
 
 from __future__ import annotations
 
+import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,8 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     file source, hidden names (starting with ``_`` or ``.``) and zero-length
     files are not listed; pass an inventory table instead where they matter.
     """
+    if not re.match(_SCHEME, root) and not root.startswith("/"):
+        root = os.path.abspath(root)
     base = f"{root.rstrip('/')}/{prefix.lstrip('/')}" if prefix else root
     try:
         listed = (

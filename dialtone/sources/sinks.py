@@ -86,7 +86,8 @@ def append_evolving(df: DataFrame, path: str) -> DataFrame:
         return existing if existing is not None else df
     existing = read_existing(spark, path)
     if existing is None:
-        df.write.mode("errorifexists").parquet(path)
+        # No table yet (or an empty folder): the first batch defines the schema.
+        df.write.mode("append").parquet(path)
         return spark.read.parquet(path)
     schema = widened_schema(existing.schema, df.schema)
     present = set(df.columns)

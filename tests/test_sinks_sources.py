@@ -42,6 +42,8 @@ def test_append_creates_missing_table(spark):
     path = f"{fresh_folder(spark, 'append')}/new"
     out = append_evolving(spark.createDataFrame([(1,)], "x int"), path)
     assert out.count() == 1
+    empty_folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert append_evolving(spark.createDataFrame([(2,)], "x int"), empty_folder).count() == 1
 
 
 def test_list_files(spark):
@@ -59,6 +61,13 @@ def test_list_files(spark):
     assert got["top.txt"].last_modified == dt.datetime(2024, 6, 1)
     assert {r.file_key for r in list_files(spark, root, "calls").collect()} == {
         "calls/east/a b.wav", "calls/east/réunion.mp3"}
+    here = os.getcwd()
+    try:
+        os.chdir(os.path.dirname(root))
+        rel = {r.file_key for r in list_files(spark, os.path.basename(root)).collect()}
+    finally:
+        os.chdir(here)
+    assert rel == set(got)
     missing = list_files(spark, root, "no/such/prefix")
     assert missing.count() == 0 and missing.columns == ["file_key", "file_name", "size_bytes", "last_modified"]
 
