@@ -105,3 +105,39 @@ def test_call_summary_partials_match_batch(spark):
     got = jobs.read_call_summary(spark, sink).first()
     want = tr.call_summary(tr.utterances_from_raw(spark.createDataFrame(rows, RAW_TRANSCRIPTIONS_SCHEMA))).first()
     assert tuple(got) == tuple(want)
+
+
+def test_transcript_ingest_appends_each_job_once_across_restarts(spark):
+    from dialtone.sources.sinks import create_table
+    from dialtone.sources.tables import RAW_TRANSCRIPTIONS_SCHEMA
+
+    base = fresh_folder(spark, "t_ingest")
+    src, ck, raw_path = f"{base}/src", f"{base}/ck", f"{base}/raw"
+    os.makedirs(src)
+    m = dt.timedelta(minutes=1)
+    submitted = spark.createDataFrame([
+        (f"j{i}", "SUBMITTED", f"a/{i}.wav", f"{i}.wav", "m", T0, None) for i in range(1, 5)
+    ], "job_name string, status string, file_key string, file_name string, media_uri string, "
+       "submit_time timestamp, error string")
+    log = spark.createDataFrame([
+        (f"j{i}", "COMPLETED", f"u{i}", T0 + m, None, None, T0 + m) for i in range(1, 5)
+    ], LOG)
+    # Made-up result documents; u3 is deliberately truncated.
+    doc = '{"results": {"transcripts": [{"transcript": "t%d"}]}}'
+    docs_schema = "transcript_uri string, transcript_json string"
+    create_table(spark.createDataFrame([("j0", "k0", "0.wav", "old", "{}", T0, T0)], RAW_TRANSCRIPTIONS_SCHEMA), raw_path)
+    _drop(spark, src, "b1", [("u1", doc % 1), ("u2", doc % 2), ("u2", doc % 2)], docs_schema)
+    _drop(spark, src, "b2", [("u3", '{"results": '), ("u1", doc % 1)], docs_schema)
+
+    def run():
+        stream = _stream(spark, src, docs_schema)
+        query = jobs.transcript_ingest(stream, submitted, log, raw_path, T0, ck)
+        jobs.run_to_completion(query)
+        return sorted(r.job_name for r in spark.read.parquet(raw_path).collect())
+
+    assert run() == ["j0", "j1", "j2"]
+    assert run() == ["j0", "j1", "j2"]
+    _drop(spark, src, "b3", [("u4", doc % 4), ("u2", doc % 2)], docs_schema)
+    assert run() == ["j0", "j1", "j2", "j4"]
+    texts = {r.job_name: r.transcript_text for r in spark.read.parquet(raw_path).collect()}
+    assert texts["j4"] == "t4" and texts["j0"] == "old"
