@@ -173,3 +173,19 @@ def test_billing_payment_stats_matches_sql(spark, tables):
     con = duckdb.connect()
     con.register("payments", payments.toPandas())
     assert_same(billing_payment_stats(payments), con, billing_payment_stats_sql("SELECT * FROM payments"))
+
+
+def test_dataset_build_is_repeatable(spark):
+    from dialtone.plans.churn_build import CHURN_TABLE_NAMES, VIEW_NAMES, build_churn_dataset
+    from dialtone.session import fresh_folder
+
+    root = fresh_folder(spark, "rebuild")
+    ns1, first, summary1 = build_churn_dataset(spark, gen.id_range(spark, 300), root)
+    ns2, second, summary2 = build_churn_dataset(spark, gen.id_range(spark, 300), root, num_partitions=3)
+    assert ns1 != ns2
+    for name in CHURN_TABLE_NAMES:
+        assert first[name].exceptAll(second[name]).count() == 0
+        assert second[name].exceptAll(first[name]).count() == 0
+    assert sorted(summary1.collect()) == sorted(summary2.collect())
+    for view in VIEW_NAMES:
+        assert spark.catalog.tableExists(view)
