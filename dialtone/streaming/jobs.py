@@ -97,10 +97,18 @@ def job_outcomes(status_log: DataFrame, sink: str, checkpoint: str) -> Streaming
     )
 
 
+OUTCOME_SCHEMA = (
+    "job_name string, status string, transcript_uri string, completion_time timestamp, "
+    "polled_at timestamp"
+)
+
+
 def read_job_outcomes(spark: SparkSession, sink: str) -> DataFrame:
-    """The current first final status per job from the upserted batches."""
-    emitted = spark.read.parquet(sink).drop("epoch")
-    return _first_final(emitted)
+    """The current first final status per job from the upserted batches (empty before any)."""
+    emitted = read_existing(spark, sink)
+    if emitted is None:
+        return spark.createDataFrame([], OUTCOME_SCHEMA)
+    return _first_final(emitted.drop("epoch"))
 
 
 def usage_dedup(usage: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:

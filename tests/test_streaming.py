@@ -141,3 +141,8 @@ def test_transcript_ingest_appends_each_job_once_across_restarts(spark):
     assert run() == ["j0", "j1", "j2", "j4"]
     texts = {r.job_name: r.transcript_text for r in spark.read.parquet(raw_path).collect()}
     assert texts["j4"] == "t4" and texts["j0"] == "old"
+
+
+def test_outcomes_before_any_batch_are_empty(spark):
+    out = jobs.read_job_outcomes(spark, f"{fresh_folder(spark, 't_none')}/sink")
+    assert out.count() == 0 and out.columns == ["job_name", "status", "transcript_uri", "completion_time", "polled_at"]
