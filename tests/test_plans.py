@@ -13,6 +13,7 @@ QUERIES = [
     churn.approx_latency_percentiles_by_state, transcripts.job_outcomes, transcripts.new_raw_transcriptions,
     transcripts.files_to_retry, transcripts.job_manifest, transcripts.call_summary,
     transcripts.transcript_words, transcripts.extract_transcript, endpoints.policy_summary_by_workspace,
+    transcripts.speaker_overlap_seconds, churn.gap_free_row_numbers, churn.churn_by_registration_cohort,
 ]
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
@@ -30,6 +31,14 @@ def test_plan_stays_in_the_jvm_without_cross_joins(spark, sf0001, query):
         assert node not in plan, node
 
 
+@pytest.mark.parametrize("query", QUERIES, ids=[q.__name__ for q in QUERIES])
+def test_single_partition_exchanges_only_carry_aggregates(spark, sf0001, query):
+    lines = [ln.strip().lstrip("+-: ") for ln in _plan(query(spark, sf0001)).splitlines()]
+    for i, ln in enumerate(lines):
+        if ln.startswith("Exchange SinglePartition"):
+            assert lines[i + 1].startswith("HashAggregate"), lines[i + 1][:120]
+
+
 def test_scans_read_only_needed_columns(spark, sf0001):
     plan = _plan(churn.customer_support_summary(spark, sf0001))
     assert "ticket_type" not in plan and "created_date" not in plan
@@ -49,3 +58,9 @@ def test_skewed_network_rows_are_reduced_before_the_join(spark, sf0001):
     join_at = min(i for i in (plan.find("BroadcastHashJoin"), plan.find("SortMergeJoin")) if i >= 0)
     # The partial aggregate over the measurements sits below (after, in the text) the join.
     assert plan.find("HashAggregate", join_at) > join_at
+
+
+def test_numbering_gathers_only_partition_counts(spark, sf0001):
+    lines = [ln.strip().lstrip("+-: ") for ln in _plan(churn.gap_free_row_numbers(spark, sf0001)).splitlines()]
+    gathered = [lines[i + 1] for i, ln in enumerate(lines) if ln.startswith("Exchange SinglePartition")]
+    assert gathered and all(g.startswith("HashAggregate(keys=[_part") for g in gathered)
