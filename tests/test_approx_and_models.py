@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from dialtone.operators import modeling

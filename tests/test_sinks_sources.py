@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from dialtone.session import fresh_folder
 from dialtone.sources.files import list_files, read_transcript_docs

@@ -6,7 +6,6 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from dialtone.session import fresh_folder
 from dialtone.streaming import jobs

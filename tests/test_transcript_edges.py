@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from dialtone.operators import ingest
 from dialtone.operators import transcripts as tr

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from dialtone.operators import ingest
 from dialtone.operators import transcripts as tr
