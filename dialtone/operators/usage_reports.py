@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialtone.operators.churn_reports import exact_mean, pct_half_up
+from dialtone.operators.skew import salted_join
 
 
 def customer_network_summary(network: DataFrame) -> DataFrame:
@@ -212,9 +213,11 @@ def approx_usage_quantiles(usage: DataFrame, accounts: DataFrame, accuracy: int
     rank error about ``1 / accuracy`` of the count, so it never gathers a
     plan's values in one place.
     """
-    joined = usage.filter(F.col("data_usage_gb").isNotNull()).select(
-        "customer_id", "data_usage_gb"
-    ).join(accounts.select("customer_id", "plan_type"), "customer_id", "inner")
+    joined = salted_join(
+        usage.filter(F.col("data_usage_gb").isNotNull()).select("customer_id", "data_usage_gb"),
+        accounts.select("customer_id", "plan_type"),
+        "customer_id",
+    )
     value = F.col("data_usage_gb").cast("double")
     return joined.groupBy("plan_type").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -228,13 +231,16 @@ def approx_latency_percentiles_by_state(
 ) -> DataFrame:
     """Per customer state: exact count and approximate 50th and 95th percentile latency.
 
-    The join with customers' states is a many-to-one join on the customer;
-    AQE splits the enterprise account's skewed partition at run time, and
-    the quantile sketches merge partially before the final shuffle.
+    The join with customers' states is salted for hot customers (see
+    ``dialtone.operators.skew``), so the enterprise account's rows are spread
+    over many tasks, and the quantile sketches merge partially before the
+    final shuffle.
     """
-    joined = network.filter(F.col("latency_ms").isNotNull()).select(
-        "customer_id", "latency_ms"
-    ).join(customers.select("customer_id", "state"), "customer_id", "inner")
+    joined = salted_join(
+        network.filter(F.col("latency_ms").isNotNull()).select("customer_id", "latency_ms"),
+        customers.select("customer_id", "state"),
+        "customer_id",
+    )
     value = F.col("latency_ms").cast("double")
     return joined.groupBy("state").agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -32,3 +32,21 @@ def test_child_tables_fan_out_over_all_cores(spark):
     customers = gen.generate_customers(gen.id_range(spark, 500))
     net = gen.generate_network_quality(customers)
     assert net.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def test_salted_join_equals_plain_join_and_spreads_the_hot_key(spark):
+    from dialtone.operators.skew import hot_keys, salted_join
+
+    facts = _hot_rows(spark)
+    dims = spark.createDataFrame(
+        [("HOT", "TX"), ("C1", "CA"), ("C1", "NY"), ("C2", None)] + [(f"C{i}", "WA") for i in range(3, 997)],
+        "customer_id string, state string",
+    )
+    assert [r.customer_id for r in hot_keys(facts, "customer_id", 8).collect()] == ["HOT"]
+    got = salted_join(facts, dims, "customer_id", salts=16, partitions=8)
+    want = facts.join(dims, "customer_id", "inner")
+    assert got.count() == want.count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+    # The hot key's rows are hashed over all 16 salts.
+    salted = facts.filter("customer_id = 'HOT'").select(F.pmod(F.xxhash64(*facts.columns), F.lit(16)).alias("s"))
+    assert salted.select("s").distinct().count() == 16
