@@ -3,6 +3,7 @@
     python -m dialtone --list
     python -m dialtone churn_rate_by_plan /data/telecom
     python -m dialtone customer_360 /data/telecom --out /warehouse/reports/customer_360
+    python -m dialtone network_quality_by_state /data/telecom --explain
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the queries and exit")
     parser.add_argument("--out", help="write the result as Parquet to this path instead of showing it")
     parser.add_argument("--show", type=int, default=20, help="rows to show (default 20)")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of running")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: the cluster's")
     parser.add_argument("--checkpoint-dir", help="shared folder for lineage cuts and written tables")
     args = parser.parse_args(argv)
@@ -51,7 +53,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(f"dialtone-{args.query}", master=args.master, checkpoint_dir=args.checkpoint_dir)
     result = queries[args.query](spark, args.data_dir)
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
