@@ -200,6 +200,43 @@ def churn_by_registration_cohort(customers: DataFrame, labels: DataFrame) -> Dat
     return churn_stats(joined, by=["registration_month"])
 
 
+def risk_band(score: Column | str = "churn_probability_score") -> Column:
+    """Bands of the 0-85 risk score: ``low`` (< 30), ``medium`` (30-60), ``high`` (> 60)."""
+    s = F.col(score) if isinstance(score, str) else score
+    return F.when(s < 30, F.lit("low")).when(s <= 60, F.lit("medium")).when(s > 60, F.lit("high"))
+
+
+def ticket_escalation_by_risk(accounts: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per risk band of the account: accounts, tickets, escalation rate and mean rating.
+
+    Tickets are reduced to one row per customer first, so a customer with
+    very many tickets costs one row in the join. A customer with two
+    accounts counts its tickets under each account, as in the 360 view.
+    """
+    per_customer = tickets.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_tickets"),
+        F.count_if(F.col("escalated")).alias("_escalated"),
+        F.sum("satisfaction_score").alias("_rating_sum"),
+        F.count("satisfaction_score").alias("_rating_n"),
+    )
+    scored = churn_risk_score(accounts).withColumn("risk_band", risk_band())
+    joined = scored.join(per_customer, "customer_id", "left")
+    banded = joined.groupBy("risk_band").agg(
+        F.count(F.lit(1)).alias("n_accounts"),
+        F.coalesce(F.sum("_tickets"), F.lit(0)).alias("n_tickets"),
+        F.coalesce(F.sum("_escalated"), F.lit(0)).alias("n_escalated"),
+        F.sum("_rating_sum").alias("_rs"),
+        F.sum("_rating_n").alias("_rn"),
+    )
+    return banded.select(
+        "risk_band",
+        "n_accounts",
+        F.col("n_tickets").cast("bigint").alias("n_tickets"),
+        pct_half_up("n_escalated", "n_tickets").alias("escalation_rate_pct"),
+        F.try_divide(F.col("_rs").cast("double"), F.col("_rn").cast("double")).alias("avg_satisfaction"),
+    )
+
+
 def churn_reason_breakdown(labels: DataFrame) -> DataFrame:
     """Churners per stated reason (NULL reasons form their own row) and their share."""
     per_reason = (
@@ -333,6 +370,21 @@ SELECT registration_month, total, churned, total - churned AS active,
 FROM t
 """
 
+TICKET_ESCALATION_BY_RISK_SQL = f"""
+WITH s AS ({CHURN_RISK_SCORE_SQL}),
+b AS (SELECT *, CASE WHEN churn_probability_score < 30 THEN 'low' WHEN churn_probability_score <= 60 THEN 'medium'
+                     WHEN churn_probability_score > 60 THEN 'high' END AS risk_band FROM s),
+t AS (SELECT customer_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE escalated) AS esc,
+             SUM(satisfaction_score) AS rs, COUNT(satisfaction_score) AS rn FROM support_tickets GROUP BY customer_id),
+g AS (SELECT risk_band, COUNT(*) AS n_accounts, coalesce(SUM(n), 0) AS n_tickets, coalesce(SUM(esc), 0) AS n_escalated,
+             SUM(rs) AS rs, SUM(rn) AS rn
+      FROM b LEFT JOIN t ON t.customer_id = b.customer_id GROUP BY risk_band)
+SELECT risk_band, n_accounts, CAST(n_tickets AS BIGINT) AS n_tickets,
+  CASE WHEN n_tickets > 0 THEN CAST((20000 * n_escalated + n_tickets) // (2 * n_tickets) AS DOUBLE) / 100 END AS escalation_rate_pct,
+  CASE WHEN rn > 0 THEN CAST(rs AS DOUBLE) / rn END AS avg_satisfaction
+FROM g
+"""
+
 CHURN_REASON_BREAKDOWN_SQL = """
 WITH r AS (SELECT churn_reason, COUNT(*) AS churned_customers FROM churn_labels WHERE churned = 1 GROUP BY churn_reason),
 t AS (SELECT SUM(churned_customers) AS n FROM r)

@@ -86,6 +86,13 @@ def churn_by_registration_cohort(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def ticket_escalation_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support escalation and satisfaction per churn-risk band of the accounts."""
+    return cr.ticket_escalation_by_risk(
+        _t(spark, data_dir, "accounts"), _t(spark, data_dir, "support_tickets")
+    )
+
+
 def churn_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churners and their share per stated churn reason."""
     return cr.churn_reason_breakdown(_t(spark, data_dir, "churn_labels"))

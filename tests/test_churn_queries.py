@@ -22,6 +22,7 @@ CASES = [
     (churn.churn_rate_by_state, cr.CHURN_RATE_BY_STATE_SQL, False),
     (churn.churn_rate_by_tenure_band, cr.CHURN_RATE_BY_TENURE_BAND_SQL, False),
     (churn.churn_by_registration_cohort, cr.CHURN_BY_REGISTRATION_COHORT_SQL, False),
+    (churn.ticket_escalation_by_risk, cr.TICKET_ESCALATION_BY_RISK_SQL, False),
     (churn.churn_reason_breakdown, cr.CHURN_REASON_BREAKDOWN_SQL, False),
     (churn.table_counts, tc.TABLE_COUNTS_SQL, False),
     (churn.validate_churn_tables, tc.VALIDATE_CHURN_TABLES_SQL, False),
