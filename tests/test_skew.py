@@ -50,3 +50,13 @@ def test_salted_join_equals_plain_join_and_spreads_the_hot_key(spark):
     # The hot key's rows are hashed over all 16 salts.
     salted = facts.filter("customer_id = 'HOT'").select(F.pmod(F.xxhash64(*facts.columns), F.lit(16)).alias("s"))
     assert salted.select("s").distinct().count() == 16
+
+
+def test_even_keys_are_not_hot(spark):
+    from dialtone.operators.skew import hot_keys, salted_join
+
+    facts = spark.range(8000).select((F.col("id") % 50).cast("string").alias("k"), "id")
+    dims = spark.range(50).select(F.col("id").cast("string").alias("k"), (F.col("id") * 2).alias("v"))
+    assert hot_keys(facts, "k", 8).count() == 0
+    joined = salted_join(facts, dims, "k", partitions=8)
+    assert joined.count() == 8000 and joined.filter(F.col("v") != F.col("k").cast("long") * 2).count() == 0
