@@ -9,6 +9,8 @@ import datetime as dt
 import json
 
 
+from pyspark.sql import functions as F
+
 from dialtone.operators import ingest
 from dialtone.operators import transcripts as tr
 from dialtone.sources.tables import FILE_LISTING_SCHEMA, RAW_TRANSCRIPTIONS_SCHEMA
@@ -202,3 +204,21 @@ def test_speaker_overlap_counts_shared_time_once(spark):
     got = {r.job_name: (r.n_segments, r.talk_seconds, r.covered_seconds, r.overlap_seconds)
            for r in tr.speaker_overlap(utt).collect()}
     assert got == {"c1": (3, 10.0, 8.0, 2.0), "c2": (2, 11.0, 10.0, 1.0), "c3": (1, 1.0, 1.0, 0.0)}
+
+
+def test_manifest_names_stay_unique_when_one_name_is_hot(spark):
+    from dialtone.operators.skew import hot_keys
+
+    # Made-up listing: forty voicemail boxes share one greeting file name.
+    keys = [f"voicemail/box{i}/greeting.wav" for i in range(40)] + [f"calls/c{i}.mp3" for i in range(10)]
+    files = _listing(spark, keys)
+    run_ts = dt.datetime(2025, 1, 20, tzinfo=dt.timezone.utc)
+    manifest = ingest.job_manifest(files, "s3://bucket/", run_ts)
+    named = manifest.select(F.concat(F.lit("transcribe_"), F.translate("file_name", ". ", "__")).alias("b"))
+    assert hot_keys(named, "b", 8).count() == 1
+    rows = manifest.collect()
+    assert len(rows) == 50 and len({r.job_name for r in rows}) == 50
+    greet = [r.job_name for r in rows if r.file_name == "greeting.wav"]
+    assert all(len(n.rsplit("_", 1)[-1]) == 8 for n in greet)
+    assert {r.job_name for r in rows if r.file_name != "greeting.wav"} == {
+        f"transcribe_c{i}_mp3_1737331200" for i in range(10)}
