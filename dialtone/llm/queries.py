@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dialtone.llm.ngram_join import similar_groups
 from dialtone.llm.quality import judge_quality
 from dialtone.sources.tables import read_table
 
@@ -17,3 +18,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_quality(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, "p_good")
+
+
+def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose 3-word shingles are at least 90 % alike."""
+    return similar_groups(read_table(spark, data_dir, "documents", ["doc_id", "text"]), words_in_gram=3, percent=90)
