@@ -7,9 +7,13 @@ frame whose rows carry the integer ids of the input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dialtone.llm.mixture import mix_sources
 from dialtone.llm.ngram_join import similar_groups
+from dialtone.llm.packing import pack_documents
 from dialtone.llm.quality import judge_quality
+from dialtone.llm.tokens import default_tokenizer
 from dialtone.sources.tables import read_table
 
 
@@ -23,3 +27,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose 3-word shingles are at least 90 % alike."""
     return similar_groups(read_table(spark, data_dir, "documents", ["doc_id", "text"]), words_in_gram=3, percent=90)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a weighted mixture of all sources takes from each document."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "source"])
+    mixed, sources = mix_sources(docs, F.array("source"))
+    known = spark.createDataFrame([(s, n, float(t)) for s, (n, t) in sources.items()],
+                                  "name string, source_size long, target double")
+    return mixed.join(F.broadcast(known), mixed.source.eqNullSafe(known.name)).select(
+        "doc_id", F.col("_size").alias("size"), "source_size", "target", F.col("_taken").cast("long").alias("taken"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A place for every document piece in sequences of 4096 tokens."""
+    return pack_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]), default_tokenizer())

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -120,3 +120,26 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
             to = max(at + 1, int(np.searchsorted(total, before + CHUNK_BYTES, side="right")))
             yield batch.slice(at, to - at)
             at = to
+
+
+class IdFilter:
+    """Marks of a set of ids in a fixed 512 KB, to drop most other rows before a shuffle.
+
+    It never misses an id of the set. The more ids it holds, the more others pass,
+    so the exact join still follows; its size does not grow with the data.
+    """
+
+    SLOTS = 1 << 22
+
+    def __init__(self, ids: DataFrame):
+        """``ids`` has one long column."""
+        slot = F.pmod(F.col(ids.columns[0]), F.lit(self.SLOTS)).cast("int").alias("slot")
+        marks = np.zeros(self.SLOTS, bool)
+        marks[ids.select(slot).distinct().dropna().toPandas()["slot"].to_numpy(dtype=np.int64)] = True
+        self._bits = ids.sparkSession.sparkContext.broadcast(np.packbits(marks))
+
+    def rows(self, batch: pa.RecordBatch, column: str) -> pa.RecordBatch:
+        """The rows of ``batch`` whose id may be in the set."""
+        ids = batch.column(column)
+        slot = ids.fill_null(0).to_numpy(zero_copy_only=False) % self.SLOTS
+        return batch.filter(pa.array((self._bits.value[slot >> 3] >> (7 - (slot & 7))) & 1 == 1))
