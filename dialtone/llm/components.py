@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from dialtone.session import fresh_folder
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    path = fresh_folder(df.sparkSession, "components")
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, written to and read from the shared folder: computed once, and safe from lost executors."""
+    path = fresh_folder(df.sparkSession, "stored")
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -37,10 +38,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     the shared folder, which cuts the lineage. Nodes linked only with
     themselves, and NULLs, do not appear.
     """
-    now = _stored(links.select("a", "b").filter("a <> b").distinct())
+    now = stored(links.select("a", "b").filter("a <> b").distinct())
     mark = None
     while True:
-        now = _stored(_small_star(_large_star(now)))
+        now = stored(_small_star(_large_star(now)))
         new = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if new == mark:
             break

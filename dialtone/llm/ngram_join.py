@@ -22,9 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialtone.llm.components import connected_components
-from dialtone.llm.words import chunks, fingerprint_words, mix, utf8, windows
-from dialtone.session import fresh_folder
+from dialtone.llm.components import connected_components, stored
+from dialtone.llm.words import IdFilter, chunks, fingerprint_words, mix, utf8, windows
 
 #: Grams share this many counters when their document frequency is estimated for the rare-first order.
 COUNTERS = 1 << 18
@@ -106,12 +105,20 @@ def _passes(percent: int) -> Column:
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
-    a, b = sets.select(F.col("class").alias("a"), F.col("grams").alias("ga")), sets.select(
-        F.col("class").alias("b"), F.col("grams").alias("gb"))
+def _verified(met: DataFrame, texts: DataFrame, words_in_gram: int, percent: int) -> DataFrame:
+    """The distinct pairs (a, b) among joined entries x and y whose whole sets are similar enough."""
+    pairs = stored(met.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct())
+    wanted = IdFilter(pairs.select("a").union(pairs.select("b")))
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(wanted.rows(b, "doc_id") for b in batches):
+            sets = [g.view(np.int64) for g in gram_sets(batch.column("text"), words_in_gram)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["class", "grams"])
+
+    sets = stored(texts.mapInArrow(grams, "class long, grams array<long>"))
     both = F.size(F.array_intersect("ga", "gb"))
-    return pairs.join(a, "a").join(b, "b").filter(
+    return pairs.join(sets.select(F.col("class").alias("a"), F.col("grams").alias("ga")), "a").join(
+        sets.select(F.col("class").alias("b"), F.col("grams").alias("gb")), "b").filter(
         both * 100 >= (F.size("ga") + F.size("gb") - both) * percent).select("a", "b")
 
 
@@ -126,46 +133,29 @@ def similar_groups(docs: DataFrame, words_in_gram: int = 5, percent: int = 80) -
     """
     spark = docs.sparkSession
 
-    def stored(df: DataFrame, label: str) -> DataFrame:
-        path = fresh_folder(spark, label)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("text"))
-    rows = stored(_prefixes(texts, _frequencies(texts, words_in_gram), words_in_gram, percent), "gram-sets")
+    rows = stored(_prefixes(texts, _frequencies(texts, words_in_gram), words_in_gram, percent))
     real = rows.filter("n > 0 and doc_id is not null")
-    same_set = stored(real.groupBy("n", "mark").agg(F.min("doc_id").alias("class")), "gram-classes")
+    same_set = stored(real.groupBy("n", "mark").agg(F.min("doc_id").alias("class")))
     classes = real.join(same_set, (real.doc_id == same_set["class"]) & (real.mark == same_set.mark) & (real.n == same_set.n)
                         ).select("class", real.n, "odd_a", "odd_b", "prefix")
-    entries = classes.select("class", "n", "odd_a", "odd_b", F.posexplode("prefix").alias("at", "gram"))
-
-    pivots = entries.groupBy("gram").agg(
-        F.count("*").alias("size"), F.min(F.struct("at", "class", "n", "odd_a", "odd_b")).alias("pivot")
-    ).filter("size > 1").select("gram", "pivot.*")
-    met = stored(entries.alias("x").join(pivots.alias("y"), "gram").select(
-        "gram", *[F.col(f"x.{c}") for c in ("class", "n", "at", "odd_a", "odd_b")],
-        F.when((F.col("x.class") != F.col("y.class")) & _passes(percent), F.col("y.class")).alias("pivot")), "gram-entries")
-
-    needed = met.select("class").distinct()
-    grams = texts.join(needed, texts.doc_id == needed["class"]).select("class", "text").mapInArrow(
-        lambda batches: (pa.RecordBatch.from_arrays(
-            [b.column("class"), pa.array([g.view(np.int64) for g in gram_sets(b.column("text"), words_in_gram)],
-                                         pa.list_(pa.int64()))], ["class", "grams"]) for b in chunks(batches)),
-        "class long, grams array<long>")
-    sets = stored(grams, "gram-lists")
-
-    near = met.filter("pivot is not null").select(
-        F.least("class", "pivot").alias("a"), F.greatest("class", "pivot").alias("b")).distinct()
-    links = stored(_verified(near, sets, percent), "gram-links")
-    groups = stored(connected_components(links), "gram-groups")
+    entries = classes.select("class", "n", F.posexplode("prefix").alias("at", "gram"))
+    shared = entries.groupBy("gram").count().filter("count > 1").select("gram")
+    met = stored(entries.join(shared, "gram").join(classes.select("class", "odd_a", "odd_b"), "class"))
+
+    pivots = met.groupBy("gram").agg(F.min(F.struct("at", "class", "n", "odd_a", "odd_b")).alias("p")).select("gram", "p.*")
+    near = met.alias("x").join(pivots.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (
+        F.col("x.class") != F.col("y.class")) & _passes(percent))
+    links = stored(_verified(near, texts, words_in_gram, percent))
+    groups = stored(connected_components(links))
 
     left = met.join(groups, met["class"] == groups.node, "left").select(
         met["*"], F.coalesce("component", "class").alias("component"))
     open_grams = left.groupBy("gram").agg((F.min("component") != F.max("component")).alias("mixed")).filter("mixed")
-    left = stored(left.join(open_grams, "gram").drop("mixed", "pivot"), "gram-open")
-    rest = left.alias("x").join(left.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.class") < F.col("y.class"))
-                                & (F.col("x.component") != F.col("y.component")) & _passes(percent))
-    more = _verified(rest.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct(), sets, percent)
+    left = stored(left.join(open_grams, "gram").drop("mixed"))
+    rest = left.alias("x").join(left.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (
+        F.col("x.class") < F.col("y.class")) & (F.col("x.component") != F.col("y.component")) & _passes(percent))
+    more = _verified(rest, texts, words_in_gram, percent)
 
     copies = real.join(same_set, ["n", "mark"]).select(F.col("doc_id").alias("a"), F.col("class").alias("b")).filter("a <> b")
     joined = connected_components(links.union(more).union(copies))
