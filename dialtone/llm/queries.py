@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialtone.llm.language import default_vocabulary, identify_languages, learn_languages
 from dialtone.llm.mixture import mix_sources
 from dialtone.llm.ngram_join import similar_groups
 from dialtone.llm.packing import pack_documents
 from dialtone.llm.quality import judge_quality
+from dialtone.llm.repeats import remove_repeats
+from dialtone.llm.secrets import scan_secrets
 from dialtone.llm.tokens import default_tokenizer
 from dialtone.sources.tables import read_table
 
@@ -42,3 +45,23 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """A place for every document piece in sequences of 4096 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]), default_tokenizer())
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"])
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = learn_languages(docs.filter(~held_out), default_vocabulary())
+    return identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate credentials in all documents, with the forest's verdict on each."""
+    return scan_secrets(read_table(spark, data_dir, "documents", ["doc_id", "text", "source"]))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words cut from each document because their passage occurred before, and a digest of the rest."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
