@@ -160,6 +160,13 @@ class TextScorer:
 _current: dict[str, TextScorer] = {}
 
 
+def _scorer_of(run: str, broadcast) -> TextScorer:
+    if run not in _current:
+        _current.clear()
+        _current[run] = TextScorer(broadcast.value)
+    return _current[run]
+
+
 def identify_languages(docs: DataFrame, model: PieceModel) -> DataFrame:
     """All rows and columns of ``docs`` with ``lang_pred`` and ``lang_score``.
 
@@ -171,10 +178,7 @@ def identify_languages(docs: DataFrame, model: PieceModel) -> DataFrame:
     run = uuid.uuid4().hex
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if run not in _current:
-            _current.clear()
-            _current[run] = TextScorer(broadcast.value)
-        scorer = _current[run]
+        scorer = _scorer_of(run, broadcast)
         for batch in chunks(batches, "_utf8"):
             names, scores = scorer.predict(batch.column(batch.schema.get_field_index("text")).to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores, pa.float64())],

@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from dialtone.llm.language import default_vocabulary, identify_languages, learn_languages
 from dialtone.llm.mixture import mix_sources
+from dialtone.llm.neighbours import nearest_neighbours
 from dialtone.llm.ngram_join import similar_groups
 from dialtone.llm.packing import pack_documents
+from dialtone.llm.pitman_yor import score_texts
 from dialtone.llm.quality import judge_quality
 from dialtone.llm.repeats import remove_repeats
 from dialtone.llm.secrets import scan_secrets
+from dialtone.llm.token_files import read_token_files, write_token_files
 from dialtone.llm.tokens import default_tokenizer
+from dialtone.session import fresh_folder
 from dialtone.sources.tables import read_table
 
 
@@ -65,3 +69,21 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words cut from each document because their passage occurred before, and a digest of the rest."""
     cut = remove_repeats(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is to a model learned from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return score_texts(docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 7 == 2))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids to compressed files and read them back."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    files, dictionary = write_token_files(docs, fresh_folder(spark, "token-ids"), default_tokenizer())
+    return read_token_files(spark, files, dictionary)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]), F.col("vec_id") % 100 == 0)
