@@ -7,8 +7,8 @@ A result document looks like::
        "speaker_labels": {"segments": [{"speaker_label", "start_time", "end_time", "items": [...]}]},
        "items": [{"start_time", "end_time", "type", "alternatives": [{"confidence", "content"}]}]}}
 
-Every leaf is a string. Documents are parsed once into a VARIANT with
-``try_parse_json`` (NULL for malformed text) and read by path, which keeps
+Every leaf is a string. Documents are parsed once into a VARIANT (NULL for
+malformed text) and read by path, which keeps
 the work inside Spark's generated code. Nested arrays that become columns
 are decoded with ``from_json`` and a schema that holds only the fields used.
 """
@@ -81,10 +81,19 @@ ITEMS_DOC = T.StructType(
 )
 
 
+#: Strings of any length are read; the parser's own limit would turn long transcripts into NULL.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+
 def parsed(json_text: Column | str) -> Column:
-    """The document as a VARIANT, NULL when the text is not valid JSON."""
+    """The document as a VARIANT, NULL when the text is not exactly one JSON value.
+
+    The parser stops after a value and ignores what follows. So the text is read as
+    the first of two array elements: anything after it breaks the array or adds to it.
+    """
     c = F.col(json_text) if isinstance(json_text, str) else json_text
-    return F.try_parse_json(c)
+    both = F.from_json(F.concat(F.lit("["), c, F.lit(',"~end~"]')), "array<variant>", ANY_LENGTH)
+    return F.when(F.size(both) == 2, both[0])
 
 
 def is_object(doc: Column) -> Column:
@@ -136,7 +145,7 @@ def array_length(doc: Column, path: str) -> Column:
 def speaker_segments(json_text: Column | str) -> Column:
     """``results.speaker_labels.segments`` as ``array<segment>``; NULL when absent."""
     c = F.col(json_text) if isinstance(json_text, str) else json_text
-    return F.from_json(c, SEGMENTS_DOC).getField("results").getField("speaker_labels").getField(
+    return F.from_json(c, SEGMENTS_DOC, ANY_LENGTH).getField("results").getField("speaker_labels").getField(
         "segments"
     )
 
@@ -144,9 +153,9 @@ def speaker_segments(json_text: Column | str) -> Column:
 def word_items(json_text: Column | str) -> Column:
     """``results.items`` as an array of word and punctuation items; NULL when absent."""
     c = F.col(json_text) if isinstance(json_text, str) else json_text
-    return F.from_json(c, ITEMS_DOC).getField("results").getField("items")
+    return F.from_json(c, ITEMS_DOC, ANY_LENGTH).getField("results").getField("items")
 
 
 def seconds(text: Column) -> Column:
-    """A time string read as seconds (double); NULL when it is not numeric."""
-    return text.try_cast("double")
+    """A time string read as seconds (double); NULL when it is not a plain decimal number."""
+    return F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"), text.try_cast("double"))

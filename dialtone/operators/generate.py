@@ -1,94 +1,40 @@
-"""Deterministic generators for the seven telecom churn tables.
-
-Input is a frame of BIGINT customer ids (``id``). Every value is a hash draw
-of the row's keys and a salt (see ``dialtone.functions.draws``), so any id
-range can be generated in parallel, and regenerating a table, or one
-partition of it, gives the same rows.
-
-Child tables (usage, tickets, payments, measurements) fan out from their
-customer with ``explode(sequence(...))``. Their gap-free surrogate numbers,
-in (customer_id, child index) order, come from an exclusive prefix sum of
-the child counts over the customers, which is far smaller than the child
-table: a child's number is its customer's offset plus its position. No
-single-partition window and no sort of the child rows is needed.
+"""Repeatable synthetic telecom tables for churn work, from a frame of customer ids.
+
+A customer has a few hidden traits: how long they have been with the company, how
+much they use, how good their reception is and how easily they complain. Each trait
+is a hash draw of the customer's id. The tables follow from the traits plus noise of
+their own, so heavy users are on large plans, poor reception shows in every
+measurement, and a customer's months of usage, payments and measurements all fit the
+registration date. Any partition can be made anew and gives the same rows.
+
+Child rows are numbered without gaps in customer order. A child's number is its
+customer's offset, a prefix sum over the customers, plus its own position, so
+children are never sorted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialtone.functions.draws import (
-    bernoulli_flag,
-    cascade_choice,
-    cents,
-    gated_value,
-    draw_outcome,
-    hash_bucket,
-    offset_date,
-    uniform_decimal,
-    uniform_int,
-    weighted_choice,
-)
+from dialtone.functions.draws import bernoulli_flag, gated_value
 from dialtone.functions.keys import format_key, parse_key
 from dialtone.functions.scoring import churn_probability
 from dialtone.operators.numbering import exclusive_prefix_sums
 
-START_DATE = "2023-01-01"
-CHURN_ANCHOR = "2024-10-31"
-
-# Labels with their exclusive cumulative upper bound out of 100, in draw order.
-FIRST_NAMES = [
-    ("John", 6), ("Jane", 12), ("Michael", 19), ("Sarah", 25), ("David", 31), ("Emma", 37),
-    ("Robert", 44), ("Lisa", 50), ("James", 56), ("Maria", 62), ("William", 69),
-    ("Jennifer", 75), ("Daniel", 81), ("Jessica", 87), ("Joseph", 94),
-]
-FIRST_NAME_DEFAULT = "Ashley"
-
-# Last names, states and cities share these fifteen bucket bounds.
-SHARED_BOUNDS = [7, 13, 20, 27, 33, 40, 47, 53, 60, 67, 73, 80, 87, 93]
-LAST_NAMES = [
-    "Smith", "Johnson", "Williams", "Brown", "Jones", "Garcia", "Miller", "Davis",
-    "Rodriguez", "Martinez", "Hernandez", "Lopez", "Wilson", "Anderson", "Thomas",
-]
-STATES = ["CA", "TX", "FL", "NY", "PA", "IL", "OH", "GA", "NC", "MI", "NJ", "VA", "WA", "AZ", "MA"]
-CITIES = [
-    "Los Angeles", "Houston", "Phoenix", "San Antonio", "San Diego", "Dallas", "San Jose",
-    "Austin", "Jacksonville", "Fort Worth", "Columbus", "Charlotte", "Seattle", "Denver", "Boston",
-]
-GENDERS = [("M", 48), ("F", 96)]
-GENDER_DEFAULT = "Other"
-
-# Cascades: (label, salt, percent) with a fresh draw per branch, then the default.
-PLAN_TYPES = [("Basic", 10, 25), ("Standard", 11, 60), ("Premium", 12, 85)]
-PLAN_DEFAULT = "Unlimited"
-CONTRACT_TYPES = [("Month-to-Month", 14, 50), ("One Year", 15, 80)]
-CONTRACT_DEFAULT = "Two Year"
-ACCOUNT_PAYMENT_METHODS = [("Credit Card", 17, 40), ("Bank Transfer", 18, 70), ("Electronic Check", 19, 90)]
-ACCOUNT_PAYMENT_DEFAULT = "Mailed Check"
-NUM_LINES = [(1, 26, 40), (2, 27, 70), (3, 28, 85), (4, 29, 95)]
-NUM_LINES_DEFAULT = 5
-CHURN_REASONS = [
-    ("Competitor Offer", 72, 14), ("Price Too High", 73, 29), ("Poor Service Quality", 74, 43),
-    ("Moved to Different Area", 75, 57), ("Dissatisfied with Support", 76, 71),
-    ("Found Better Plan", 77, 86),
-]
-CHURN_REASON_DEFAULT = "Network Issues"
-
-TICKET_TYPES = [
-    ("Technical Issue", 12), ("Billing Question", 25), ("Service Outage", 37),
-    ("Plan Change Request", 50), ("Device Support", 62), ("Network Quality", 75),
-    ("Account Access", 87),
-]
-TICKET_TYPE_DEFAULT = "Feature Request"
-PRIORITIES = [("Low", 25), ("Medium", 50), ("High", 75)]
-PRIORITY_DEFAULT = "Critical"
-STATUSES = [("Open", 25), ("In Progress", 50), ("Resolved", 75)]
-STATUS_DEFAULT = "Closed"
-BILLING_PAYMENT_METHODS = [("Credit Card", 40), ("Bank Transfer", 70)]
-BILLING_PAYMENT_DEFAULT = "Electronic Check"
+LAST_DAY = "2024-12-31"
+LONGEST_DAYS = 2100
+MOST_MONTHS, MOST_PAYMENTS, MOST_WEEKS, MOST_TICKETS = 24, 24, 80, 5
+
+GIVEN_NAMES = ["Ada", "Ben", "Chloé", "Dmitri", "Elif", "Farid", "Grace", "Hugo", "Ines", "Jonas", "Keiko", "Liam", "Mara", "Noor", "Otto", "Priya"]
+FAMILY_NAMES = ["Abbott", "Baker", "Costa", "Dubois", "Eriksen", "Fischer", "Grant", "Haddad", "Ito", "Jansen", "Kaur", "Lund", "Moreau", "Novak", "O'Neil", "Pérez"]
+PLACES = {("Albany", "NY"): 3, ("Boise", "ID"): 1, ("Chicago", "IL"): 5, ("Denver", "CO"): 3, ("Fresno", "CA"): 4, ("Miami", "FL"): 4, ("Omaha", "NE"): 1, ("Tulsa", "OK"): 1, ("Waco", "TX"): 4}
+PLANS = ["Basic", "Standard", "Premium", "Unlimited"]
+PLAN_PRICE = [32, 48, 69, 92]
+TICKET_TYPES = {"Billing": 4, "Coverage": 3, "Device": 2, "Plan": 1}
+REASONS = {"Price": 4, "Coverage": 3, "Service": 2, "Moved": 1}
 
 
 def id_range(spark, n: int) -> DataFrame:
@@ -97,317 +43,248 @@ def id_range(spark, n: int) -> DataFrame:
 
 
 def hash_sample(df: DataFrame, keys: Sequence[str | Column], salt: int, pct: int) -> DataFrame:
-    """A repeatable ``pct`` percent sample of entities: keeps rows with ``b(keys, salt, 100) < pct``."""
+    """A repeatable ``pct`` percent sample of entities."""
     return df.filter(bernoulli_flag(keys, salt, pct))
 
 
-def fan_out(
-    df: DataFrame, name: str, start: int, stop: Column, cap: int | None = None
-) -> DataFrame:
-    """One row per index ``start..stop`` (inclusive) of each parent, as INT column ``name``.
-
-    A parent whose ``stop`` is below ``start`` gets no children (``sequence``
-    alone would count down). ``cap`` drops indexes above it.
-    """
-    seq = F.when(stop >= start, F.sequence(F.lit(start), stop.cast("int"))).otherwise(
-        F.array().cast("array<int>")
-    )
-    out = df.select("*", F.explode(seq).alias(name))
-    return out.filter(F.col(name) <= cap) if cap is not None else out
+def fan_out(df: DataFrame, name: str, start: int, stop: Column) -> DataFrame:
+    """One row per index ``start..stop`` (inclusive) of each parent, as INT column ``name``; none if ``stop`` is lower."""
+    indexes = F.when(stop >= start, F.sequence(F.lit(start), stop.cast("int"))).otherwise(F.array().cast("array<int>"))
+    return df.select("*", F.explode(indexes).alias(name))
 
 
 def periodic_dates(start: Column, index: Column | str, months: int = 0, days: int = 0) -> Column:
     """Child index to date: ``index`` calendar months or ``index * days`` days after ``start``."""
     i = F.col(index) if isinstance(index, str) else index
-    if months:
-        return F.add_months(start, i * months)
-    return F.date_add(start, i * days)
+    return F.add_months(start, i * months) if months else F.date_add(start, i * days)
 
 
-def _with_customer_id(ids: DataFrame) -> DataFrame:
-    return ids.select(format_key("CUST", "id", 6).alias("customer_id"), F.col("id").cast("bigint"))
+def unit(name: str, *keys: str) -> Column:
+    """A number in [0, 1) that belongs to the keys and the name of what is drawn."""
+    return F.pmod(F.xxhash64(F.lit(name), *keys), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
 
-def _customer_base(customers: DataFrame) -> DataFrame:
-    return customers.select("customer_id", parse_key("customer_id", "CUST").alias("id"))
+def bell(name: str, *keys: str) -> Column:
+    """A number in [0, 1) that is mostly near the middle."""
+    return (unit(name, *keys) + unit(f"{name} again", *keys) + unit(f"{name} once more", *keys)) / 3
+
+
+def within(u: Column, low: float, high: float) -> Column:
+    """``u`` in [0, 1) spread over whole numbers ``low`` to ``high``."""
+    return (F.lit(low) + F.floor(u * (high - low + 1))).cast("int")
+
+
+def money(amount: Column, low: float, high: float) -> Column:
+    """An amount held between two bounds, as decimal(10,2)."""
+    return F.greatest(F.lit(low), F.least(F.lit(high), amount)).cast("decimal(10,2)")
+
+
+def pick(u: Column, weights: Mapping[str, int]) -> Column:
+    """The label into whose share of all weights ``u`` falls."""
+    total, upto, choice = sum(weights.values()), 0, None
+    for label, weight in weights.items():
+        upto += weight
+        choice = F.when(u < upto / total, label) if choice is None else choice.when(u < upto / total, label)
+    return choice.otherwise(list(weights)[-1])
 
 
-def _shared_pick(bucket: Column, labels: Sequence[str]) -> Column:
-    return weighted_choice(bucket, list(zip(labels[:-1], SHARED_BOUNDS)), labels[-1])
+def days_with_us() -> Column:
+    """Days from a customer's registration to the last day of the data; newer customers are more common."""
+    return (F.lit(120) + F.floor(F.pow(unit("registered", "id"), 1.5) * (LONGEST_DAYS - 120))).cast("int")
+
+
+def appetite() -> Column:
+    """How much a customer uses, from 0 to 1."""
+    return bell("appetite", "id")
+
+
+def reception() -> Column:
+    """How good a customer's network is, from 0 to 1."""
+    return F.sqrt(bell("reception", "id"))
+
+
+def _last_day() -> Column:
+    return F.lit(LAST_DAY).cast("date")
 
 
 def generate_customers(ids: DataFrame) -> DataFrame:
-    """One profile per id: name, age, gender, state, city, credit score, registration date."""
-    base = _with_customer_id(ids).select(
+    """One profile per id: name, age, gender, a city in its state, credit score, registration date."""
+    place = pick(unit("place", "id"), {f"{city}|{state}": n for (city, state), n in PLACES.items()})
+    rows = ids.select(format_key("CUST", "id", 6).alias("customer_id"), F.col("id").cast("bigint"), place.alias("_place"))
+    return rows.select(
         "customer_id",
-        "id",
-        *[hash_bucket(["id"], s, 100).alias(f"_r{s}") for s in range(1, 6)],
-    )
-    return base.select(
-        "customer_id",
-        weighted_choice(F.col("_r1"), FIRST_NAMES, FIRST_NAME_DEFAULT).alias("first_name"),
-        _shared_pick(F.col("_r2"), LAST_NAMES).alias("last_name"),
-        uniform_int(["id"], 6, 18, 57).alias("age"),
-        weighted_choice(F.col("_r3"), GENDERS, GENDER_DEFAULT).alias("gender"),
-        _shared_pick(F.col("_r4"), STATES).alias("state"),
-        _shared_pick(F.col("_r5"), CITIES).alias("city"),
-        uniform_int(["id"], 7, 300, 550).alias("credit_score"),
-        offset_date(["id"], 8, START_DATE, 730).alias("registration_date"),
+        F.element_at(F.array(*map(F.lit, GIVEN_NAMES)), within(unit("given name", "id"), 1, len(GIVEN_NAMES))).alias("first_name"),
+        F.element_at(F.array(*map(F.lit, FAMILY_NAMES)), within(unit("family name", "id"), 1, len(FAMILY_NAMES))).alias("last_name"),
+        within(bell("age", "id"), 18, 74).alias("age"),
+        pick(unit("gender", "id"), {"F": 12, "M": 12, "Other": 1}).alias("gender"),
+        F.split_part("_place", F.lit("|"), F.lit(2)).alias("state"),
+        F.split_part("_place", F.lit("|"), F.lit(1)).alias("city"),
+        within(F.sqrt(bell("credit", "id")), 300, 849).alias("credit_score"),
+        F.date_sub(_last_day(), days_with_us()).alias("registration_date"),
     )
 
 
+def _customer_base(customers: DataFrame) -> DataFrame:
+    return customers.select("customer_id", parse_key("customer_id", "CUST").alias("id"))
+
+
 def generate_accounts(customers: DataFrame) -> DataFrame:
-    """One account per customer: plan, charges, contract, billing options, tenure, add-ons."""
-    k = ["id"]
-    return _customer_base(customers).select(
+    """One account per customer: the plan fits the usage, the price the plan and its lines, the tenure the registration."""
+    plan = within(F.least(F.lit(0.999), appetite() * 0.8 + unit("plan", "id") * 0.3), 1, len(PLANS))
+    lines = within(F.pow(unit("lines", "id"), 2), 1, 5)
+    rows = _customer_base(customers).select(
+        "*", plan.alias("_plan"), lines.alias("_lines"), F.greatest(F.lit(1), F.least(F.lit(71), F.floor(days_with_us() / 30))).cast("int").alias("_tenure"))
+    price = money(F.element_at(F.array(*map(F.lit, PLAN_PRICE)), F.col("_plan")) + 7 * F.col("_lines") + 12 * unit("extras", "id"), 30, 149.99)
+    return rows.withColumn("_price", price).select(
         format_key("ACC", "id", 6).alias("account_id"),
         "customer_id",
-        cascade_choice(k, PLAN_TYPES, PLAN_DEFAULT).alias("plan_type"),
-        uniform_decimal(k, 13, 30, 120).alias("monthly_charge"),
-        cascade_choice(k, CONTRACT_TYPES, CONTRACT_DEFAULT).alias("contract_type"),
-        bernoulli_flag(k, 16, 60).alias("paperless_billing"),
-        cascade_choice(k, ACCOUNT_PAYMENT_METHODS, ACCOUNT_PAYMENT_DEFAULT).alias("payment_method"),
-        bernoulli_flag(k, 20, 65).alias("autopay_enabled"),
-        uniform_int(k, 21, 1, 71).alias("tenure_months"),
-        uniform_decimal(k, 22, 100, 9900).alias("total_charges"),
-        bernoulli_flag(k, 23, 40).alias("device_protection"),
-        bernoulli_flag(k, 24, 35).alias("tech_support"),
-        bernoulli_flag(k, 25, 30).alias("family_plan"),
-        cascade_choice(k, NUM_LINES, NUM_LINES_DEFAULT).cast("int").alias("num_lines"),
+        F.element_at(F.array(*map(F.lit, PLANS)), F.col("_plan")).alias("plan_type"),
+        F.col("_price").alias("monthly_charge"),
+        F.when(unit("contract", "id") * 40 > F.col("_tenure"), "Month-to-Month").when(unit("term", "id") < 0.5, "One Year").otherwise("Two Year").alias("contract_type"),
+        (unit("paperless", "id") < 0.7).alias("paperless_billing"),
+        pick(unit("pays by", "id"), {"Credit Card": 5, "Bank Transfer": 3, "Electronic Check": 2}).alias("payment_method"),
+        (unit("autopay", "id") < 0.55).alias("autopay_enabled"),
+        F.col("_tenure").alias("tenure_months"),
+        (F.col("_price") * F.col("_tenure")).cast("decimal(10,2)").alias("total_charges"),
+        (unit("protection", "id") < 0.3).alias("device_protection"),
+        (unit("support", "id") < 0.25).alias("tech_support"),
+        (F.col("_lines") > 2).alias("family_plan"),
+        F.col("_lines").alias("num_lines"),
     )
 
 
-# Child tables: first index, last index (a per-customer draw), cap, the
-# optional repeatable customer sample (salt, percent) they are drawn for, and
-# the most children one customer can have.
-def _child_specs() -> dict[str, dict]:
+def _child_counts() -> dict[str, tuple[Column, int]]:
+    """Per kind of child: how many a customer has, and the most that anyone can have."""
+    days = days_with_us()
+    reports = unit("reports", "id") < 0.8
     return {
-        "usage": {"start": 0, "stop": uniform_int(["id"], 31, 3, 20), "cap": 23, "sample": None, "most": 23},
-        "tickets": {"start": 1, "stop": uniform_int(["id"], 41, 1, 5), "cap": None, "sample": (40, 60), "most": 5},
-        "payments": {"start": 0, "stop": uniform_int(["id"], 51, 6, 18), "cap": 23, "sample": None, "most": 24},
-        "network": {"start": 0, "stop": uniform_int(["id"], 62, 10, 70), "cap": 79, "sample": (60, 80), "most": 80},
+        "usage": (F.least(F.lit(MOST_MONTHS), F.floor(days / 31)), MOST_MONTHS),
+        "tickets": (F.floor(F.pow(unit("complains", "id"), 1.5) * (MOST_TICKETS + 1)), MOST_TICKETS),
+        "payments": (F.least(F.lit(MOST_PAYMENTS), F.floor(days / 30)), MOST_PAYMENTS),
+        "network": (F.when(reports, F.least(F.lit(MOST_WEEKS), F.floor(days / 7))).otherwise(0), MOST_WEEKS),
     }
 
 
 CHILD_ROWS_PER_TASK = 2_000_000
 
 
-def _child_tasks(customers: DataFrame, spec: dict) -> int:
-    """Tasks for a child table: at most ``CHILD_ROWS_PER_TASK`` children each, and at
-    least one per core. The parent count is one number read back from Spark."""
-    expected = customers.count() * spec["most"]
-    cores = customers.sparkSession.sparkContext.defaultParallelism
-    return max(cores, -(-expected // CHILD_ROWS_PER_TASK))
-
+def child_offsets(customers: DataFrame, kinds: Sequence[str] | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Per customer and child kind, the number of children before it in customer order (``_first_<kind>``).
 
-def _n_children(spec: dict) -> Column:
-    start, stop, cap = spec["start"], spec["stop"], spec["cap"]
-    n = F.when(stop >= start, stop - start + 1).otherwise(0)
-    if cap is not None:
-        n = F.greatest(F.least(n, F.lit(cap - start + 1)), F.lit(0))
-    if spec["sample"] is not None:
-        salt, pct = spec["sample"]
-        n = F.when(bernoulli_flag(["customer_id"], salt, pct), n).otherwise(0)
-    return n
+    One range sort of the customers serves every kind.
+    """
+    counts = _child_counts()
+    return exclusive_prefix_sums(_customer_base(customers), ["customer_id"],
+                                 {f"_first_{k}": counts[k][0] for k in kinds or counts}, num_partitions=num_partitions)
 
 
-def child_offsets(
-    customers: DataFrame, kinds: Sequence[str] | None = None, num_partitions: int | None = None
-) -> DataFrame:
-    """Per customer: ``customer_id``, ``id`` and, per child kind, the number of children
-    before it in customer order (``_first_<kind>``).
+def _numbered_children(customers: DataFrame, kind: str, offsets: DataFrame | None, num_partitions: int | None) -> DataFrame:
+    """A row per child with its position ``nth`` from 0 and its gap-free number ``_n``.
 
-    One range sort of the customers serves every kind; customers outside a
-    kind's sample count 0 for it, so the offsets of sampled tables stay
-    gap-free.
+    Customers are first spread over enough tasks for their children.
     """
-    specs = _child_specs()
-    chosen = list(kinds) if kinds else list(specs)
-    return exclusive_prefix_sums(
-        _customer_base(customers),
-        ["customer_id"],
-        {f"_first_{k}": _n_children(specs[k]) for k in chosen},
-        num_partitions=num_partitions,
-    )
-
-
-def _numbered_children(
-    customers: DataFrame,
-    kind: str,
-    index_name: str,
-    offsets: DataFrame | None,
-    num_partitions: int | None,
-) -> DataFrame:
-    """Fan customers out into ``kind`` children, each with its gap-free number ``_n``."""
-    spec = _child_specs()[kind]
+    count, most = _child_counts()[kind]
     base = offsets if offsets is not None else child_offsets(customers, [kind], num_partitions)
-    parents = base.select("customer_id", "id", F.col(f"_first_{kind}").alias("_first"))
-    if spec["sample"] is not None:
-        parents = hash_sample(parents, ["customer_id"], *spec["sample"])
-    # Each parent fans out into up to ``cap`` children inside its own task, so
-    # spread the parents over enough tasks for the children, not the parents.
-    tasks = num_partitions or _child_tasks(customers, spec)
-    parents = parents.repartition(tasks, "customer_id")
-    kids = fan_out(parents, index_name, spec["start"], spec["stop"], spec["cap"])
-    return kids.withColumn(
-        "_n", F.col("_first") + (F.col(index_name) - spec["start"]).cast("bigint") + 1
-    ).drop("_first")
-
-
-def generate_usage_data(
-    customers: DataFrame, num_partitions: int | None = None, offsets: DataFrame | None = None
-) -> DataFrame:
-    """4 to 23 consecutive months of usage per customer, ids ``USG`` + 8 digits.
-
-    ``offsets`` may carry precomputed ``child_offsets`` to share one sort.
-    """
-    kids = _numbered_children(customers, "usage", "month_offset", offsets, num_partitions)
-    first_month = offset_date(["id"], 30, START_DATE, 300)
-    months = kids.select(
+    cores = customers.sparkSession.sparkContext.defaultParallelism
+    tasks = num_partitions or max(cores, customers.count() * most // CHILD_ROWS_PER_TASK + 1)
+    parents = base.select("customer_id", "id", F.col(f"_first_{kind}").alias("_first")).repartition(tasks, "customer_id")
+    return fan_out(parents, "nth", 0, count - 1).withColumn("_n", F.col("_first") + F.col("nth") + 1)
+
+
+def generate_usage_data(customers: DataFrame, num_partitions: int | None = None, offsets: DataFrame | None = None) -> DataFrame:
+    """A row for each of a customer's last months, up to 24; calls fall and data grows with a customer's appetite."""
+    rows = _numbered_children(customers, "usage", offsets, num_partitions)
+    count = _child_counts()["usage"][0]
+    month = F.add_months(_last_day(), (F.col("nth") - count + 1).cast("int"))
+    level, own = appetite(), ("id", "nth")
+    abroad = unit("abroad", *own) < 0.1
+    return rows.select(
         format_key("USG", "_n", 8).alias("usage_id"),
         "customer_id",
-        F.date_format(periodic_dates(first_month, "month_offset", months=1), "yyyy-MM").alias(
-            "usage_month"
-        ),
-    )
-    k = ["customer_id", "usage_month"]
-    return months.select(
-        "usage_id",
-        "customer_id",
-        "usage_month",
-        hash_bucket(k, 1, 3000).alias("voice_minutes"),
-        hash_bucket(k, 2, 1000).alias("sms_count"),
-        cents(k, 3, 10000).alias("data_usage_gb"),
-        cents(k, 4, 5000).alias("roaming_charges"),
-        cents(k, 5, 3000).alias("overage_charges"),
-        hash_bucket(k, 6, 100).alias("international_calls"),
-        hash_bucket(k, 7, 200).alias("peak_usage_hours"),
+        F.date_format(month, "yyyy-MM").alias("usage_month"),
+        within(bell("voice", *own) * (1 - level / 2), 0, 2400).alias("voice_minutes"),
+        within(F.pow(unit("sms", *own), 3), 0, 900).alias("sms_count"),
+        money(level * bell("data", *own) * 160, 0, 100).alias("data_usage_gb"),
+        money(F.when(abroad, 5 + 40 * unit("roaming", *own)).otherwise(0.0), 0, 50).alias("roaming_charges"),
+        money((level * bell("over", *own) - 0.3) * 90, 0, 30).alias("overage_charges"),
+        F.when(abroad, within(unit("foreign calls", *own), 1, 60)).otherwise(0).alias("international_calls"),
+        within(level * unit("peak", *own), 0, 180).alias("peak_usage_hours"),
     )
 
 
-def generate_support_tickets(
-    customers: DataFrame, num_partitions: int | None = None, offsets: DataFrame | None = None
-) -> DataFrame:
-    """1 to 5 tickets for a repeatable 60% of customers, ids ``TKT`` + 7 digits."""
-    kids = _numbered_children(customers, "tickets", "ticket_num", offsets, num_partitions)
-    k = ["id", "ticket_num"]
-    draws = kids.select(
-        "_n",
-        "customer_id",
-        hash_bucket(k, 1, 100).alias("_type"),
-        hash_bucket(k, 2, 100).alias("_prio"),
-        hash_bucket(k, 3, 100).alias("_status"),
-        offset_date(k, 4, START_DATE, 680).alias("created_date"),
-        uniform_int(k, 5, 1, 14).alias("_days"),
-        (hash_bucket(k, 6, 100) > 20).alias("_resolved"),
-        hash_bucket(k, 7, 100).alias("_rating"),
-        bernoulli_flag(k, 8, 20).alias("escalated"),
-    )
-    return draws.select(
+def generate_support_tickets(customers: DataFrame, num_partitions: int | None = None, offsets: DataFrame | None = None) -> DataFrame:
+    """Up to five tickets per customer; urgent ones are closed sooner, slow ones are rated lower."""
+    own = ("id", "nth")
+    rows = _numbered_children(customers, "tickets", offsets, num_partitions).select(
+        "*", within(unit("urgency", *own), 0, 3).alias("_urgent"), (unit("closed", *own) < 0.85).alias("_closed"))
+    days = (1 + F.floor(F.pow(unit("effort", *own), 2) * (20 - 5 * F.col("_urgent")))).cast("int")
+    created = F.date_sub(_last_day(), (21 + F.floor(unit("created", *own) * (days_with_us() - 21))).cast("int"))
+    return rows.withColumns({"_days": days, "_created": created}).select(
         format_key("TKT", "_n", 7).alias("ticket_id"),
         "customer_id",
-        weighted_choice(F.col("_type"), TICKET_TYPES, TICKET_TYPE_DEFAULT).alias("ticket_type"),
-        weighted_choice(F.col("_prio"), PRIORITIES, PRIORITY_DEFAULT).alias("priority"),
-        weighted_choice(F.col("_status"), STATUSES, STATUS_DEFAULT).alias("status"),
-        "created_date",
-        gated_value(F.col("_resolved"), F.date_add("created_date", F.col("_days"))).alias(
-            "resolved_date"
-        ),
-        gated_value(F.col("_resolved"), F.col("_days")).cast("int").alias("resolution_time_days"),
-        gated_value(F.col("_rating") > 30, F.lit(1) + F.col("_rating") % 5)
-        .cast("int")
-        .alias("satisfaction_score"),
-        "escalated",
+        pick(unit("about", *own), TICKET_TYPES).alias("ticket_type"),
+        F.element_at(F.array(*map(F.lit, ["Low", "Medium", "High", "Critical"])), F.col("_urgent") + 1).alias("priority"),
+        F.when(F.col("_closed"), F.when(unit("filed", *own) < 0.5, "Closed").otherwise("Resolved")).when(
+            unit("started", *own) < 0.5, "In Progress").otherwise("Open").alias("status"),
+        F.col("_created").alias("created_date"),
+        gated_value(F.col("_closed"), F.date_add("_created", F.col("_days"))).alias("resolved_date"),
+        gated_value(F.col("_closed"), F.col("_days")).cast("int").alias("resolution_time_days"),
+        F.when(F.col("_closed") & (unit("answers", *own) < 0.7), F.greatest(F.lit(1), 5 - F.floor(F.col("_days") / 5) - within(unit("mood", *own), 0, 1))).cast(
+            "int").alias("satisfaction_score"),
+        (F.col("_urgent") * unit("escalates", *own) > 1.5).alias("escalated"),
     )
 
 
-def generate_billing_payments(
-    customers: DataFrame, num_partitions: int | None = None, offsets: DataFrame | None = None
-) -> DataFrame:
-    """7 to 24 payments per customer, 30 days apart; a failed payment is never late."""
-    kids = _numbered_children(customers, "payments", "payment_num", offsets, num_partitions)
-    first = offset_date(["id"], 50, START_DATE, 300)
-    dated = kids.select(
-        "_n", "customer_id", periodic_dates(first, "payment_num", days=30).alias("payment_date")
-    )
-    k = ["customer_id", "payment_date"]
-    draws = dated.select(
-        "_n",
-        "customer_id",
-        "payment_date",
-        uniform_decimal(k, 1, 30, 120).alias("amount"),
-        (hash_bucket(k, 2, 100) < 5).alias("_failed"),
-        bernoulli_flag(k, 3, 10).alias("_late_draw"),
-        uniform_int(k, 4, 1, 30).alias("_days"),
-        hash_bucket(k, 5, 100).alias("_method"),
-    )
-    late = F.col("_late_draw") & ~F.col("_failed")
-    return draws.select(
+def generate_billing_payments(customers: DataFrame, num_partitions: int | None = None, offsets: DataFrame | None = None) -> DataFrame:
+    """A payment every 30 days, up to 24; some customers are far less reliable than others."""
+    own = ("id", "nth")
+    risk = F.pow(unit("reliable", "id"), 4)
+    failed = unit("fails", *own) < 0.02 + 0.2 * risk
+    rows = _numbered_children(customers, "payments", offsets, num_partitions).select("*", failed.alias("_failed"))
+    late = ~F.col("_failed") & (unit("late", *own) < 0.04 + 0.5 * risk)
+    count = _child_counts()["payments"][0]
+    return rows.withColumn("_late", late).select(
         format_key("PAY", "_n", 8).alias("payment_id"),
         "customer_id",
-        "payment_date",
-        "amount",
-        F.when(F.col("_failed"), F.lit("Failed")).otherwise(F.lit("Success")).alias("payment_status"),
-        late.alias("late_payment"),
-        gated_value(late, F.col("_days"), 0).cast("int").alias("days_late"),
-        weighted_choice(F.col("_method"), BILLING_PAYMENT_METHODS, BILLING_PAYMENT_DEFAULT).alias(
-            "payment_method"
-        ),
+        F.date_sub(_last_day(), (30 * (count - 1 - F.col("nth"))).cast("int")).alias("payment_date"),
+        money(30 + 100 * appetite() + 15 * unit("amount", *own), 30, 149.99).alias("amount"),
+        F.when(F.col("_failed"), "Failed").otherwise("Success").alias("payment_status"),
+        F.col("_late").alias("late_payment"),
+        gated_value(F.col("_late"), within(F.pow(unit("days late", *own), 2), 1, 30), 0).cast("int").alias("days_late"),
+        pick(unit("pays by", "id"), {"Credit Card": 5, "Bank Transfer": 3, "Electronic Check": 2}).alias("payment_method"),
     )
 
 
-def generate_network_quality(
-    customers: DataFrame, num_partitions: int | None = None, offsets: DataFrame | None = None
-) -> DataFrame:
-    """11 to 80 weekly measurements for a repeatable 80% of customers, ids ``QUA`` + 8 digits."""
-    kids = _numbered_children(customers, "network", "week_num", offsets, num_partitions)
-    first = offset_date(["id"], 61, START_DATE, 300)
-    dated = kids.select(
-        "_n", "customer_id", periodic_dates(first, "week_num", days=7).alias("measurement_date")
-    )
-    k = ["customer_id", "measurement_date"]
-    return dated.select(
+def generate_network_quality(customers: DataFrame, num_partitions: int | None = None, offsets: DataFrame | None = None) -> DataFrame:
+    """Weekly measurements, up to 80, for four fifths of the customers, all around the customer's own reception."""
+    rows = _numbered_children(customers, "network", offsets, num_partitions)
+    count = _child_counts()["network"][0]
+    own = ("id", "nth")
+    level = F.least(F.lit(1.0), F.greatest(F.lit(0.0), reception() + (bell("week", *own) - 0.5) * 0.4))
+    return rows.withColumn("_q", level).select(
         format_key("QUA", "_n", 8).alias("quality_id"),
         "customer_id",
-        "measurement_date",
-        uniform_decimal(k, 1, 10, 190).alias("avg_download_speed_mbps"),
-        uniform_decimal(k, 2, 5, 45).alias("avg_upload_speed_mbps"),
-        uniform_decimal(k, 3, -110, 60).alias("signal_strength"),
-        cents(k, 4, 1000).alias("call_drop_rate"),
-        (F.lit(95) + cents(k, 5, 500)).cast("decimal(10,2)").alias("network_availability"),
-        uniform_decimal(k, 6, 10, 140).alias("latency_ms"),
-        uniform_decimal(k, 7, "0.5", "14.5").alias("tower_distance_km"),
+        F.date_sub(_last_day(), (7 * (count - 1 - F.col("nth"))).cast("int")).alias("measurement_date"),
+        money(10 + 180 * F.col("_q") * (0.7 + 0.3 * unit("down", *own)), 10, 199.99).alias("avg_download_speed_mbps"),
+        money(5 + 40 * F.col("_q") * (0.6 + 0.4 * unit("up", *own)), 5, 49.99).alias("avg_upload_speed_mbps"),
+        money(-110 + 55 * F.col("_q"), -110, -50.01).alias("signal_strength"),
+        money(9 * (1 - F.col("_q")) * unit("drops", *own), 0, 9.99).alias("call_drop_rate"),
+        money(99.99 - 4.9 * (1 - F.col("_q")), 95, 99.99).alias("network_availability"),
+        money(12 + 130 * (1 - F.col("_q")) + 8 * unit("latency", *own), 10, 149.99).alias("latency_ms"),
+        money(0.5 + 14 * (1 - reception()), 0.5, 14.99).alias("tower_distance_km"),
     )
 
 
 def generate_churn_labels(customers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Rule-based churn probability per customer account, a drawn outcome, date and reason."""
-    joined = customers.select("customer_id").join(
-        accounts.select(
-            "customer_id", "account_id", "contract_type", "tenure_months", "monthly_charge",
-            "autopay_enabled",
-        ),
-        "customer_id",
-        "inner",
-    )
-    scored = joined.select(
-        "customer_id",
-        "account_id",
-        parse_key("customer_id", "CUST").alias("id"),
-        churn_probability().alias("_p"),
-    )
-    k = ["id"]
-    outcome = scored.withColumn("churned", draw_outcome(k, 70, F.col("_p")))
-    churned = F.col("churned") == 1
-    return outcome.select(
+    """Per account the rule's churn probability, an outcome drawn with it, and a date and reason for those who left."""
+    scored = customers.select("customer_id").join(accounts, "customer_id").select(
+        "customer_id", "account_id", parse_key("customer_id", "CUST").alias("id"), churn_probability().alias("_p"))
+    left = F.col("churned") == 1
+    return scored.withColumn("churned", (unit("leaves", "id") < F.col("_p").cast("double")).cast("int")).select(
         "customer_id",
         "account_id",
         "churned",
-        gated_value(churned, offset_date(k, 71, CHURN_ANCHOR, 180, lo=1, backward=True)).alias(
-            "churn_date"
-        ),
-        gated_value(churned, cascade_choice(k, CHURN_REASONS, CHURN_REASON_DEFAULT)).alias(
-            "churn_reason"
-        ),
-        F.round(F.col("_p") * F.lit(100), 2).cast("decimal(10,2)").alias("churn_probability_score"),
+        gated_value(left, F.date_sub(_last_day(), within(unit("left on", "id"), 0, 110))).alias("churn_date"),
+        gated_value(left, pick((unit("reason", "id") + reception()) / 2, REASONS)).alias("churn_reason"),
+        F.round(F.col("_p") * 100, 2).cast("decimal(10,2)").alias("churn_probability_score"),
     )

@@ -217,7 +217,7 @@ def new_raw_transcriptions(
 def files_to_retry(jobs: DataFrame, outcomes: DataFrame, docs: DataFrame) -> DataFrame:
     """Submitted files that yield no raw row this run, with the reason from their latest submission.
 
-    A file yields a row when a SUBMITTED submission's job completed with a
+    A file yields a row when a job named by any of its submissions completed with a
     usable document. The reason is ``submit_failed``, ``job_failed``,
     ``timed_out`` or ``no_result``.
     """
@@ -229,8 +229,7 @@ def files_to_retry(jobs: DataFrame, outcomes: DataFrame, docs: DataFrame) -> Dat
         .distinct()
     )
     yielded = (
-        jobs.filter(F.col("status") == "SUBMITTED")
-        .join(yielding_jobs, "job_name", "inner")
+        jobs.join(yielding_jobs, "job_name", "inner")
         .select("file_key")
         .distinct()
     )

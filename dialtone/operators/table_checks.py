@@ -27,9 +27,7 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     read no column data; the union of one-row results is tiny.
     """
     counts = [
-        df.select(F.lit(name).alias("table_name")).groupBy("table_name").agg(
-            F.count(F.lit(1)).alias("n_rows")
-        )
+        df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
         for name, df in tables.items()
     ]
     per_table = reduce(DataFrame.unionByName, counts)
@@ -63,7 +61,7 @@ def value_rules() -> dict[str, dict[str, Column]]:
         },
         "usage_data": {
             "month_format": F.coalesce(
-                F.col("usage_month").rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$"), F.lit(False)
+                F.col("usage_month").rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z"), F.lit(False)
             ),
         },
         "support_tickets": {

@@ -91,7 +91,7 @@ def network_quality_by_state(network: DataFrame, customers: DataFrame) -> DataFr
 
     def mean(s: str, n: str):
         return F.round(
-            F.try_divide(F.sum(s), F.sum(n).cast("decimal(20,0)")), 6
+            F.try_divide(F.sum(s).cast("decimal(20,2)"), F.sum(n).cast("decimal(20,0)")), 6
         ).cast("decimal(14,6)")
 
     return joined.groupBy("state", "month").agg(

@@ -199,3 +199,8 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY customer_id, measurement_date, quality_i
   quality_id, customer_id, measurement_date
 FROM network_quality
 """
+
+
+def billing_payment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures, lateness and amounts of billing payments per method and month; repeated rows count once."""
+    return ur.billing_payment_stats(read_table(spark, data_dir, "billing_payments").distinct())

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dialtone.operators import ingest
 from dialtone.operators import transcripts as tr
+from dialtone.session import fresh_folder
 from dialtone.sources.sinks import append_evolving, create_table, read_existing, replace_table
 
 
@@ -39,7 +40,8 @@ def ingest_transcripts(
     ``appended`` holds the rows added to the raw table at ``raw_path``;
     ``manifest`` the job requests for new audio files; ``call_transcripts``,
     ``speaker_utterances`` and ``call_summary`` the rebuilt tables under
-    ``out_dir``.
+    ``out_dir``. Later runs replace the tables in the same ``out_dir``, so a run
+    stopped after the append is completed by the next one.
     """
     raw = read_existing(spark, raw_path)
     files = ingest.filter_audio_files(listing)
@@ -50,8 +52,8 @@ def ingest_transcripts(
         batch = batch.join(raw.select("job_name").distinct(), "job_name", "left_anti")
     # The manifest and the staged batch are independent jobs; run them together.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        manifest_job = pool.submit(create_table, manifest_df, f"{out_dir}/job_manifest")
-        staged = create_table(batch, f"{out_dir}/batch")
+        manifest_job = pool.submit(replace_table, manifest_df, f"{out_dir}/job_manifest")
+        staged = create_table(batch, fresh_folder(spark, "ingest-batch"))
         manifest = manifest_job.result()
     stored_raw = append_evolving(staged, raw_path)
     # Both derived tables are rebuilt from the whole stored raw table.
@@ -61,7 +63,7 @@ def ingest_transcripts(
         )
         utterances = replace_table(tr.utterances_from_raw(stored_raw), f"{out_dir}/speaker_utterances")
         calls = calls_job.result()
-    summary = create_table(tr.call_summary(utterances), f"{out_dir}/call_summary")
+    summary = replace_table(tr.call_summary(utterances), f"{out_dir}/call_summary")
     return {
         "appended": staged,
         "manifest": manifest,

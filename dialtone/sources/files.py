@@ -59,12 +59,12 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
 def read_transcript_docs(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of ``folder``: its base name and whole UTF-8 text, byte for byte.
 
-    Files are read as bytes and decoded, so trailing newlines and any
-    non-ASCII text survive unchanged. Spark's file scans skip zero-length
+    Files are read as bytes and taken as they are, so trailing newlines, non-ASCII
+    text and even broken UTF-8 survive unchanged. Spark's file scans skip zero-length
     files, so an empty file gives no row.
     """
     docs = spark.read.format("binaryFile").load(folder)
     return docs.select(
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.decode("content", "UTF-8").alias("transcript_json"),
+        F.col("content").cast("string").alias("transcript_json"),
     )
