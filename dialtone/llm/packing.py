@@ -5,8 +5,8 @@ row per length. A linear program over configurations (multisets of lengths that
 fit into one sequence) covers the histogram. Multiplicative weights solve it: the
 weights price the lengths, a knapsack over the capacity finds the best
 configuration at these prices, and covered lengths get cheaper. The solution is
-rounded down, the remainder solved again, and the last few pieces go where they
-fit best. Spark then gives every piece its place in the plan.
+rounded down, the remainder solved again, and the last pieces go where they fit
+best. If best fit alone needs fewer sequences, its plan is taken. Spark then gives every piece its place in the plan.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from dialtone.llm.components import stored
 from dialtone.llm.tokens import END_ID, read_definition, worker_encoder
 from dialtone.llm.words import chunks, utf8
 
-PLACED_ONE_BY_ONE = 20_000
+LEFT_TO_BEST_FIT = 20_000
 PIECES_PER_RANK_GROUP = 50_000
 
 
@@ -69,7 +69,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[Counter,
     left, plan = Counter({k: v for k, v in counts.items() if k < capacity and v}), []
     if counts.get(capacity):
         plan.append((Counter({capacity: 1}), counts[capacity]))
-    while sum(left.values()) > PLACED_ONE_BY_ONE:
+    while sum(left.values()) > LEFT_TO_BEST_FIT:
         before = len(plan)
         for found, times in cover(left, capacity):
             n = min(int(times), *(left[x] // k for x, k in found.items()))
@@ -78,15 +78,33 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[Counter,
                 left -= Counter({x: k * n for x, k in found.items()})
         if len(plan) == before:
             break
-    spaces, open_sequences = [], []
-    for x in sorted(left.elements(), reverse=True):
-        at = bisect_left(spaces, (x, -1))
-        space, k = spaces.pop(at) if at < len(spaces) else (capacity, len(open_sequences))
-        if k == len(open_sequences):
-            open_sequences.append(Counter())
-        open_sequences[k][x] += 1
-        insort(spaces, (space - x, k))
-    return plan + [(x, 1) for x in open_sequences]
+    plan += best_fit(left, capacity)
+    simple = best_fit(counts, capacity)
+    return min(plan, simple, key=lambda p: sum(n for _, n in p))
+
+
+def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[Counter, int]]:
+    """Best-fit decreasing on a histogram: alike sequences are filled together, so its cost does not grow with the counts."""
+    spaces: list[int] = [capacity]
+    alike: dict[int, list[tuple[Counter, int]]] = {capacity: [(Counter(), sum(counts.values()))]}
+    for x in sorted((x for x, n in counts.items() if n), reverse=True):
+        left = int(counts[x])
+        while left:
+            space = spaces[bisect_left(spaces, x)]
+            found, n = alike[space].pop()
+            each = min(space // x, left)
+            used = min(n, left // each)
+            left -= used * each
+            if n > used:
+                alike[space].append((found, n - used))
+            if not alike[space]:
+                spaces.remove(space)
+            rest = space - each * x
+            if not alike.get(rest):
+                alike[rest] = []
+                insort(spaces, rest)
+            alike[rest].append((found + Counter({x: each}), used))
+    return [(found, n) for rows in alike.values() for found, n in rows if found]
 
 
 def _places(plan: list[tuple[Counter, int]]) -> dict[int, np.ndarray]:

@@ -1,16 +1,19 @@
 """Token ids of whole texts, with each distinct word encoded once per worker process.
 
 The vocabulary's rules never look across white space, so the ids of a text are
-those of its words in a row. Words repeat far more than they are new.
+those of its words in a row. Words repeat far more than they are new. New words of
+plain letters are cut further, into the runs that the vocabulary itself cuts them
+into, since the same run often returns with other punctuation or case.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 END_ID = 1
 #: Words kept by a worker; beyond that it starts anew, which costs time but changes no result.
@@ -22,22 +25,47 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+#: Words for which the runs below are exactly the vocabulary's own: no other script, and no special token.
+PLAIN = re.compile(r"(?!.*<\|)[!-~À-ÖØ-öø-ÿ]+")
+RUNS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+
+
 class WordEncoder:
     """Encodes UTF-8 texts into little-endian unsigned 32-bit ids."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
+        self._by_run = Tokenizer(self._tokenizer.model)
+        self._by_run.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._known: dict[bytes, bytes] = {}
+        self._runs: dict[str, bytes] = {}
+
+    def _ids(self, tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+
+    def _learn(self, words: list[bytes]) -> None:
+        plain, other = {}, []
+        for w in words:
+            text = w.decode()
+            if PLAIN.fullmatch(text):
+                plain[w] = RUNS.findall(text.lower())
+            else:
+                other.append(w)
+        new = list({r for runs in plain.values() for r in runs if r not in self._runs})
+        self._runs.update(zip(new, self._ids(self._by_run, new)))
+        self._known.update((w, b"".join([self._runs[r] for r in runs])) for w, runs in plain.items())
+        self._known.update(zip(other, self._ids(self._tokenizer, [w.decode() for w in other])))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text, without any end or other special id added."""
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
+        if len(self._runs) > CACHED_WORDS:
+            self._runs.clear()
         words = [t.split() for t in texts]
-        new = list({w for ws in words for w in ws if w not in self._known})
-        found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self._known.update(zip(new, (np.array(e.ids, dtype="<u4").tobytes() for e in found)))
+        self._learn(list({w for ws in words for w in ws if w not in self._known}))
         return [b"".join(map(self._known.__getitem__, ws)) for ws in words]
 
 
