@@ -32,9 +32,25 @@ COUNTERS = 1 << 18
 def gram_sets(column: pa.Array, words_in_gram: int) -> Iterator[np.ndarray]:
     """Sorted distinct gram fingerprints of each text; a shorter text is one gram of all its words."""
     found = fingerprint_words(column, fold_case=True)
-    for i in range(len(column)):
-        codes = found.of(i)
-        yield np.unique(windows(codes, min(len(codes), words_in_gram))) if len(codes) else codes
+    grams = windows(found.codes, words_in_gram)
+    first = found.first.tolist()
+    for at, end in zip(first, first[1:]):
+        if end - at < words_in_gram:
+            yield windows(found.codes[at:end], end - at) if end > at else found.codes[at:end]
+            continue
+        own = np.sort(grams[at : end - words_in_gram + 1])
+        fresh = np.ones(len(own), bool)
+        np.not_equal(own[1:], own[:-1], out=fresh[1:])
+        yield own[fresh]
+
+
+def rarest(grams: np.ndarray, frequency: np.ndarray, most: int) -> np.ndarray:
+    """The ``most`` grams of a sorted set with the lowest frequency, rarest first, ties by value."""
+    if most < len(grams):
+        last = np.partition(frequency, most - 1)[most - 1]
+        chosen = np.flatnonzero(frequency <= last)
+        grams, frequency = grams[chosen], frequency[chosen]
+    return grams[np.argsort(frequency, kind="stable")[:most]]
 
 
 def _frequencies(docs: DataFrame, words_in_gram: int) -> np.ndarray:
@@ -73,12 +89,12 @@ def _prefixes(docs: DataFrame, order: np.ndarray, words_in_gram: int, percent: i
                 n = len(grams)
                 bits = np.bincount((grams >> np.uint64(57)).astype(np.int64), minlength=128) & 1
                 sketch = np.packbits(bits.astype(np.uint8)).view("<i8")
-                ranked = grams[np.lexsort((grams, shared.value[(grams % np.uint64(COUNTERS)).astype(np.int64)]))]
+                frequency = shared.value[(grams % np.uint64(COUNTERS)).astype(np.int64)]
                 sizes.append(n)
                 marks.append(mix(grams + np.uint64(n)).sum(dtype=np.uint64).astype(np.int64))
                 odd_a.append(sketch[0])
                 odd_b.append(sketch[1])
-                firsts.append(ranked[: n - -(-percent * n // 100) + 1].view(np.int64) if n else [])
+                firsts.append(rarest(grams, frequency, n - -(-percent * n // 100) + 1).view(np.int64) if n else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(marks, pa.int64()), pa.array(odd_a, pa.int64()),
                  pa.array(odd_b, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))],

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from dialtone.llm.components import connected_components
-from dialtone.llm.ngram_join import similar_groups
+from dialtone.llm.ngram_join import rarest, similar_groups
 
 
 def shingles(text, k):
@@ -70,3 +72,11 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(1, 2), (3, 2), (9, 9)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 100 for i in range(100, 161)} | {1: 1, 2: 1, 3: 1}
+
+
+def test_rarest_grams_match_a_full_sort():
+    rng = np.random.default_rng(3)
+    for n in (1, 2, 7, 300):
+        grams, frequency = np.unique(rng.integers(0, 1 << 60, n)), rng.integers(0, 4, n)
+        for most in {1, n // 2 + 1, n}:
+            assert rarest(grams, frequency, most).tolist() == grams[np.lexsort((grams, frequency))][:most].tolist()
