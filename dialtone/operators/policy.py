@@ -13,11 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# Allow-lists up to this size are matched as an in-expression hash set;
-# longer ones are joined, with the strategy left to Spark's size estimates.
-INLINE_ALLOW_LIST_LIMIT = 10_000
-
-
 def classify_endpoints(inventory: DataFrame, allow_list: Sequence[str], prefix: str) -> DataFrame:
     """Label every endpoint ``skipped``, ``approved`` or ``restricted``.
 
@@ -28,21 +23,14 @@ def classify_endpoints(inventory: DataFrame, allow_list: Sequence[str], prefix:
     """
     names = sorted(set(allow_list))
     name = F.col("name")
-    if len(names) <= INLINE_ALLOW_LIST_LIMIT:
-        rows = inventory
-        allowed = F.coalesce(name.isin(names), F.lit(False)) if names else F.lit(False)
-    else:
-        spark = inventory.sparkSession
-        listed = spark.createDataFrame([(n,) for n in names], "_allowed string")
-        rows = inventory.join(listed, name == F.col("_allowed"), "left")
-        allowed = F.col("_allowed").isNotNull()
+    allowed = F.coalesce(name.isin(names), F.lit(False))
     prefixed = F.coalesce(name.startswith(prefix) & (F.length(name) > 0), F.lit(False))
     action = (
         F.when(~prefixed, F.lit("skipped"))
         .when(allowed, F.lit("approved"))
         .otherwise(F.lit("restricted"))
     )
-    return rows.select(
+    return inventory.select(
         "endpoint_id",
         "workspace_id",
         "name",

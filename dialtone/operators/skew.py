@@ -8,11 +8,11 @@ owns a third of all measurements, that task does a third of the work.
 2. A key is hot when it has more rows than an even share per shuffle
    partition. There can be at most as many hot keys as partitions, so the
    hot-key table has a proven size bound and is broadcast.
-3. Fact rows of hot keys get a salt in ``[0, salts)`` from a hash of the
-   row; all other rows get salt 0. Dimension rows of hot keys are repeated
-   once per salt.
-4. The join runs on (key, salt), so each hot key's rows are spread over
-   ``salts`` tasks. The result equals the plain join.
+3. Each hot key is cut into as many pieces as it holds even shares, so a piece
+   is about one share whatever the data or the cluster. Its fact rows get the
+   number of their piece from a hash of the row; all other rows are piece 0.
+   Dimension rows of hot keys are repeated once per piece.
+4. The join runs on (key, piece). The result equals the plain join.
 """
 
 from __future__ import annotations
@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 
 
 def hot_keys(facts: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Keys holding more than an even per-partition share of ``facts`` (at most ``partitions`` keys).
+    """Keys holding more than an even per-partition share of ``facts``, and their ``pieces``.
+
+    ``pieces`` is the number of even shares a key holds, rounded up. There are at
+    most ``partitions`` such keys, with twice as many pieces together.
 
     Two scans of the key column only: one total row count (a single number
     read back) and one partial aggregation per key.
@@ -31,31 +34,16 @@ def hot_keys(facts: DataFrame, key: str, partitions: int | None = None) -> DataF
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     total = facts.select(key).count()
     counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.filter(F.col("_n") * parts > F.lit(total)).select(key)
-
-
-def salted_join(
-    facts: DataFrame,
-    dims: DataFrame,
-    key: str,
-    salts: int = 32,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Inner join of ``facts`` and ``dims`` on ``key`` with hot keys spread over ``salts`` tasks."""
-    hot = F.broadcast(hot_keys(facts, key, partitions).withColumn("_hot", F.lit(True)))
+    return counts.filter(F.col("_n") * parts > F.lit(total)).select(
+        key, F.ceil(F.col("_n") * parts / F.lit(total)).alias("pieces"))
+
+
+def salted_join(facts: DataFrame, dims: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Inner join of ``facts`` and ``dims`` on ``key`` with each hot key spread over tasks by its share."""
+    hot = F.broadcast(hot_keys(facts, key, partitions).withColumnRenamed("pieces", "_pieces"))
+    pieces = F.coalesce("_pieces", F.lit(1).cast("bigint"))
     row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
-    salted_facts = (
-        facts.join(hot, key, "left")
-        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(0))
-        .drop("_hot")
-    )
-    all_salts = F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")
-    salted_dims = (
-        dims.join(hot, key, "left")
-        .withColumn(
-            "_salt",
-            F.explode(F.when(F.col("_hot"), all_salts).otherwise(F.array(F.lit(0).cast("bigint")))),
-        )
-        .drop("_hot")
-    )
-    return salted_facts.join(salted_dims, [key, "_salt"], "inner").drop("_salt")
+    cut_facts = facts.join(hot, key, "left").withColumn("_piece", F.pmod(row_hash, pieces)).drop("_pieces")
+    cut_dims = dims.join(hot, key, "left").withColumn(
+        "_piece", F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1))).drop("_pieces")
+    return cut_facts.join(cut_dims, [key, "_piece"], "inner").drop("_piece")

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtone.functions import transcript_json as tj
-from dialtone.operators.numbering import exclusive_prefix_sums
 
 
 def extract_transcript(docs: DataFrame) -> DataFrame:
@@ -101,13 +100,22 @@ def utterances_from_raw(raw: DataFrame) -> DataFrame:
 
 
 def call_summary(utterances: DataFrame) -> DataFrame:
-    """Distinct calls and speaker labels, mean utterance seconds, talk minutes, latest time."""
-    return utterances.agg(
+    """Distinct calls and speaker labels, mean utterance seconds, talk minutes, latest time.
+
+    Utterances are summed up per call and speaker first, so the distinct counts
+    expand those few rows instead of every utterance.
+    """
+    spoken = utterances.groupBy("job_name", "speaker_label").agg(
+        F.count("duration_seconds").alias("_n"),
+        F.sum("duration_seconds").alias("_seconds"),
+        F.max("transcription_timestamp").alias("_last"),
+    )
+    return spoken.agg(
         F.count_distinct("job_name").alias("total_calls"),
         F.count_distinct("speaker_label").alias("total_speakers"),
-        F.round(F.avg("duration_seconds"), 2).alias("avg_utterance_duration_sec"),
-        F.round(F.sum("duration_seconds") / 60, 2).alias("total_audio_minutes"),
-        F.max("transcription_timestamp").alias("last_processed"),
+        F.round(F.try_divide(F.sum("_seconds"), F.sum("_n")), 2).alias("avg_utterance_duration_sec"),
+        F.round(F.sum("_seconds") / 60, 2).alias("total_audio_minutes"),
+        F.max("_last").alias("last_processed"),
     )
 
 
@@ -134,60 +142,42 @@ def speaker_talk_time(utterances: DataFrame) -> DataFrame:
     )
 
 
-def speaker_overlap(utterances: DataFrame) -> DataFrame:
-    """Per call: segments, talk seconds, seconds covered by any speaker, and overlap seconds.
+def speaker_overlap(raw: DataFrame) -> DataFrame:
+    """Per call: segments, talk seconds, seconds with any speaker, and seconds with two or more.
 
-    Talk seconds double-count time where speakers overlap; covered seconds
-    count it once, so their difference is the overlap. Segments need a
-    numeric start and an end after it to count.
+    Three speakers over one second are three talk seconds, one covered and one
+    overlapping second. Segments need a numeric start and an end after it to count;
+    calls without such a segment, or without a transcription time, give no row.
 
-    Covered time is the union of the call's segments. Each segment becomes a
-    +1 event at its start and a -1 event at its end. One range-sorted pass
-    gives every event its global position and the running sum of the deltas
-    before it; every call's deltas sum to zero, so the count resets between
-    calls without partitioning by call. Joining each event to the next by
-    position (an equi-join on unique numbers) gives the gaps, and a gap
-    counts while the running count is positive. No task ever holds a whole
-    call, however many segments it has.
+    A call's segments lie together in its document, so each document is swept by
+    itself: starts and ends in order of time, with a running count of open segments.
+    Only one small row per document is shuffled. A document stored twice counts once;
+    different documents of one job name add up.
     """
-    seg = utterances.filter(
-        F.col("start_time_seconds").isNotNull()
-        & F.col("end_time_seconds").isNotNull()
-        & (F.col("end_time_seconds") > F.col("start_time_seconds"))
-    )
-    events = seg.select(
-        "job_name",
-        F.explode(
-            F.array(
-                F.struct(F.col("start_time_seconds").alias("t"), F.lit(1).alias("delta")),
-                F.struct(F.col("end_time_seconds").alias("t"), F.lit(-1).alias("delta")),
-            )
-        ).alias("e"),
-    ).select("job_name", "e.t", "e.delta")
-    placed = exclusive_prefix_sums(
-        events, ["job_name", "t", "delta"], {"_pos": F.lit(1), "_before": F.col("delta")}
-    ).withColumn("_open", F.col("_before") + F.col("delta"))
-    nxt = placed.select(
-        F.col("job_name").alias("_job"), (F.col("_pos") - 1).alias("_pos"), F.col("t").alias("_t_next")
-    )
-    gaps = placed.filter(F.col("_open") > 0).join(nxt, "_pos", "inner").filter(
-        F.col("_job") == F.col("job_name")
-    )
-    covered = gaps.groupBy("job_name").agg(
-        F.sum(F.col("_t_next") - F.col("t")).alias("covered_seconds")
-    )
-    talk = seg.groupBy("job_name").agg(
-        F.count(F.lit(1)).alias("n_segments"),
-        F.sum(F.col("end_time_seconds") - F.col("start_time_seconds")).alias("talk_seconds"),
-    )
-    return talk.join(covered, "job_name", "left").select(
-        "job_name",
-        "n_segments",
-        F.round("talk_seconds", 6).alias("talk_seconds"),
-        F.round(F.coalesce("covered_seconds", F.lit(0.0)), 6).alias("covered_seconds"),
-        F.round(F.col("talk_seconds") - F.coalesce("covered_seconds", F.lit(0.0)), 6).alias(
-            "overlap_seconds"
-        ),
+    times = F.transform(tj.speaker_segments("transcript_json"), lambda s: F.struct(
+        tj.seconds(s.start_time).alias("start"), tj.seconds(s.end_time).alias("end")))
+    docs = raw.filter(F.col("transcription_timestamp").isNotNull()).select(
+        "job_name", F.xxhash64("transcript_json").alias("_doc"), F.filter(times, lambda s: s.end > s.start).alias("_segments")
+    ).filter(F.size("_segments") > 0)
+    events = F.array_sort(F.flatten(F.transform("_segments", lambda s: F.array(
+        F.struct(s.start.alias("t"), F.lit(1).alias("step")), F.struct(s.end.alias("t"), F.lit(-1).alias("step"))))))
+
+    def sweep(state: Column, event: Column) -> Column:
+        gap = event.t - state.t
+        return F.struct(
+            event.t.alias("t"),
+            (state.open + event.step).alias("open"),
+            (state.talk + gap * state.open).alias("talk"),
+            (state.covered + F.when(state.open > 0, gap).otherwise(0.0)).alias("covered"),
+            (state.overlap + F.when(state.open > 1, gap).otherwise(0.0)).alias("overlap"),
+        )
+
+    zero = F.lit(0.0)
+    start = F.struct(zero.alias("t"), F.lit(0).alias("open"), zero.alias("talk"), zero.alias("covered"), zero.alias("overlap"))
+    swept = docs.select("job_name", "_doc", F.size("_segments").alias("_n"), F.aggregate(events, start, sweep).alias("_s"))
+    return swept.dropDuplicates(["job_name", "_doc"]).groupBy("job_name").agg(
+        F.sum("_n").alias("n_segments"),
+        *[F.round(F.sum(f"_s.{c}"), 6).alias(f"{c}_seconds") for c in ("talk", "covered", "overlap")],
     )
 
 
@@ -255,20 +245,27 @@ SELECT job_name, file_key, file_name, transcript_text,
 FROM raw_transcriptions WHERE transcription_timestamp IS NOT NULL
 """
 
-SPEAKER_OVERLAP_SECONDS_SQL = f"""
-WITH {UTTERANCES_CTE},
-valid AS (SELECT job_name, start_time_seconds AS s, end_time_seconds AS e FROM utt
-        WHERE start_time_seconds IS NOT NULL AND end_time_seconds IS NOT NULL AND end_time_seconds > start_time_seconds),
-ev AS (SELECT job_name, s AS t, 1 AS delta FROM valid UNION ALL SELECT job_name, e, -1 FROM valid),
-run AS (SELECT job_name, t,
-          SUM(delta) OVER (PARTITION BY job_name ORDER BY t, delta ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS open_count,
-          LEAD(t) OVER (PARTITION BY job_name ORDER BY t, delta) AS t_next
-        FROM ev),
-cov AS (SELECT job_name, SUM(t_next - t) AS covered FROM run WHERE open_count > 0 AND t_next IS NOT NULL GROUP BY job_name),
+SPEAKER_OVERLAP_SECONDS_SQL = """
+WITH docs AS (
+  SELECT DISTINCT job_name, transcript_json FROM raw_transcriptions WHERE transcription_timestamp IS NOT NULL),
+doc AS (
+  SELECT job_name, row_number() OVER () AS doc, from_json(json_extract(transcript_json, '$.results.speaker_labels.segments'),
+    '[{"start_time":"VARCHAR","end_time":"VARCHAR"}]') AS segments FROM docs),
+seg AS (SELECT job_name, doc, UNNEST(segments) AS x FROM doc),
+valid AS (
+  SELECT job_name, doc, TRY_CAST(x.start_time AS DOUBLE) AS s, TRY_CAST(x.end_time AS DOUBLE) AS e FROM seg
+  WHERE TRY_CAST(x.end_time AS DOUBLE) > TRY_CAST(x.start_time AS DOUBLE)),
+ev AS (SELECT job_name, doc, s AS t, 1 AS delta FROM valid UNION ALL SELECT job_name, doc, e, -1 FROM valid),
+run AS (
+  SELECT job_name, SUM(delta) OVER w AS open_count, coalesce(LEAD(t) OVER w - t, 0) AS gap
+  FROM ev WINDOW w AS (PARTITION BY doc ORDER BY t, delta ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+shared AS (
+  SELECT job_name, coalesce(SUM(gap) FILTER (WHERE open_count > 0), 0) AS covered,
+    coalesce(SUM(gap) FILTER (WHERE open_count > 1), 0) AS overlap FROM run GROUP BY job_name),
 talk AS (SELECT job_name, COUNT(*) AS n_segments, SUM(e - s) AS talk FROM valid GROUP BY job_name)
-SELECT talk.job_name, n_segments, round(talk, 6) AS talk_seconds, round(coalesce(covered, 0), 6) AS covered_seconds,
-  round(talk - coalesce(covered, 0), 6) AS overlap_seconds
-FROM talk LEFT JOIN cov ON cov.job_name = talk.job_name
+SELECT job_name, n_segments, round(talk, 6) AS talk_seconds, round(covered, 6) AS covered_seconds,
+  round(overlap, 6) AS overlap_seconds
+FROM talk JOIN shared USING (job_name)
 """
 
 TRANSCRIPT_WORDS_SQL = """

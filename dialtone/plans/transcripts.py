@@ -105,8 +105,8 @@ def speaker_talk_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speaker_overlap_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per call: talk seconds, seconds covered by any speaker, and overlapping seconds."""
-    return tr.speaker_overlap(tr.utterances_from_raw(_t(spark, data_dir, "raw_transcriptions")))
+    """Per call: talk seconds, seconds with any speaker, and seconds with two or more."""
+    return tr.speaker_overlap(_t(spark, data_dir, "raw_transcriptions"))
 
 
 def transcript_words(spark: SparkSession, data_dir: str) -> DataFrame:

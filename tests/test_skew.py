@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import functions as F
 
 from dialtone.operators import generate as gen
@@ -42,14 +44,17 @@ def test_salted_join_equals_plain_join_and_spreads_the_hot_key(spark):
         [("HOT", "TX"), ("C1", "CA"), ("C1", "NY"), ("C2", None)] + [(f"C{i}", "WA") for i in range(3, 997)],
         "customer_id string, state string",
     )
-    assert [r.customer_id for r in hot_keys(facts, "customer_id", 8).collect()] == ["HOT"]
-    got = salted_join(facts, dims, "customer_id", salts=16, partitions=8)
+    hot = hot_keys(facts, "customer_id", 64).collect()
+    share = facts.filter("customer_id = 'HOT'").count() / facts.count()
+    # The number of pieces follows the key's share of all rows.
+    assert [(r.customer_id, r.pieces) for r in hot] == [("HOT", math.ceil(64 * share))]
+    got = salted_join(facts, dims, "customer_id", partitions=64)
     want = facts.join(dims, "customer_id", "inner")
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
-    # The hot key's rows are hashed over all 16 salts.
-    salted = facts.filter("customer_id = 'HOT'").select(F.pmod(F.xxhash64(*facts.columns), F.lit(16)).alias("s"))
-    assert salted.select("s").distinct().count() == 16
+    pieces = hot[0].pieces
+    cut = facts.filter("customer_id = 'HOT'").select(F.pmod(F.xxhash64(*facts.columns), F.lit(pieces)).alias("p"))
+    assert cut.distinct().count() == pieces > 1
 
 
 def test_even_keys_are_not_hot(spark):

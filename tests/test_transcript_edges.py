@@ -193,17 +193,23 @@ def test_files_to_retry_reasons(spark):
 
 
 def test_speaker_overlap_counts_shared_time_once(spark):
-    rows = [
-        ("c1", "a", 0.0, 4.0), ("c1", "b", 2.0, 6.0), ("c1", "a", 10.0, 12.0),
-        ("c2", "a", 0.0, 10.0), ("c2", "b", 2.0, 3.0), ("c2", "b", 3.0, 3.0),
-        ("c3", "a", None, 5.0), ("c3", "b", 1.0, 2.0),
+    # Made-up calls: (start, end) of each segment. c5 is stored twice.
+    calls = [
+        ("c1", [("0.0", "4.0"), ("2.0", "6.0"), ("10.0", "12.0")]),
+        ("c2", [("0.0", "10.0"), ("2.0", "3.0"), ("3.0", "3.0")]),
+        ("c3", [("NaN", "5.0"), ("1.0", "2.0")]),
+        ("c4", [("1.0", "2.0")] * 3),
+        ("c5", [("1.0", "2.0")]), ("c5", [("1.0", "2.0")]),
+        ("c6", []),
     ]
-    utt = spark.createDataFrame(
-        rows, "job_name string, speaker_label string, start_time_seconds double, end_time_seconds double"
-    )
+    rows = [(job, json.dumps({"results": {"speaker_labels": {"segments": [
+        {"speaker_label": f"spk_{i}", "start_time": a, "end_time": b} for i, (a, b) in enumerate(segments)]}}}),
+        dt.datetime(2025, 1, 1)) for job, segments in calls]
+    raw = spark.createDataFrame(rows, "job_name string, transcript_json string, transcription_timestamp timestamp")
     got = {r.job_name: (r.n_segments, r.talk_seconds, r.covered_seconds, r.overlap_seconds)
-           for r in tr.speaker_overlap(utt).collect()}
-    assert got == {"c1": (3, 10.0, 8.0, 2.0), "c2": (2, 11.0, 10.0, 1.0), "c3": (1, 1.0, 1.0, 0.0)}
+           for r in tr.speaker_overlap(raw).collect()}
+    assert got == {"c1": (3, 10.0, 8.0, 2.0), "c2": (2, 11.0, 10.0, 1.0), "c3": (1, 1.0, 1.0, 0.0),
+                   "c4": (3, 3.0, 1.0, 1.0), "c5": (1, 1.0, 1.0, 0.0)}
 
 
 def test_manifest_names_stay_unique_when_one_name_is_hot(spark):
