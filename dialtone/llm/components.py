@@ -30,6 +30,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.union(least.select("a", F.col("least").alias("b"))).filter("a > b").distinct()
 
 
+def _digest(links: DataFrame) -> tuple:
+    """Number and sum of hashes of the links: equal for equal sets, in any order."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node in links (a, b).
 
@@ -38,13 +43,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     the shared folder, which cuts the lineage. Nodes linked only with
     themselves, and NULLs, do not appear.
     """
-    now = stored(links.select("a", "b").filter("a <> b").distinct())
-    mark = None
-    while True:
+    now = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct())
+    mark = _digest(now)
+    while mark[0]:
         now = stored(_small_star(_large_star(now)))
-        new = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if new == mark:
+        before, mark = mark, _digest(now)
+        if before == mark:
             break
-        mark = new
     roots = now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

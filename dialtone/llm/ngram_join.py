@@ -138,6 +138,13 @@ def _verified(met: DataFrame, texts: DataFrame, words_in_gram: int, percent: int
         both * 100 >= (F.size("ga") + F.size("gb") - both) * percent).select("a", "b")
 
 
+def _repeated_ids(real: DataFrame, same_set: DataFrame) -> DataFrame:
+    """Links (a, b) from an id that several different sets share to the class of each."""
+    several = real.groupBy("doc_id").agg(F.min("mark").alias("least"), F.max("mark").alias("most")).filter("least <> most")
+    return real.join(several, "doc_id", "left_semi").join(same_set, ["n", "mark"]).select(
+        F.col("doc_id").alias("a"), F.col("class").alias("b"))
+
+
 def similar_groups(docs: DataFrame, words_in_gram: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (doc_id, text).
 
@@ -162,7 +169,7 @@ def similar_groups(docs: DataFrame, words_in_gram: int = 5, percent: int = 80) -
     pivots = met.groupBy("gram").agg(F.min(F.struct("at", "class", "n", "odd_a", "odd_b")).alias("p")).select("gram", "p.*")
     near = met.alias("x").join(pivots.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (
         F.col("x.class") != F.col("y.class")) & _passes(percent))
-    links = stored(_verified(near, texts, words_in_gram, percent))
+    links = _verified(near, texts, words_in_gram, percent).union(_repeated_ids(real, same_set))
     groups = stored(connected_components(links))
 
     left = met.join(groups, met["class"] == groups.node, "left").select(
@@ -173,7 +180,15 @@ def similar_groups(docs: DataFrame, words_in_gram: int = 5, percent: int = 80) -
         F.col("x.class") < F.col("y.class")) & (F.col("x.component") != F.col("y.component")) & _passes(percent))
     more = _verified(rest, texts, words_in_gram, percent)
 
-    copies = real.join(same_set, ["n", "mark"]).select(F.col("doc_id").alias("a"), F.col("class").alias("b")).filter("a <> b")
-    joined = connected_components(links.union(more).union(copies))
-    return rows.join(joined, rows.doc_id == joined.node, "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+    # The second search joins whole groups, so it sees only the links between them.
+    of = groups.select("node", "component")
+    for end in ("a", "b"):
+        other = "b" if end == "a" else "a"
+        more = more.join(of, more[end] == of.node, "left").select(F.coalesce("component", end).alias(end), other)
+    merged = connected_components(more).select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    found = same_set.join(groups, same_set["class"] == groups.node, "left").select(
+        "n", "mark", F.coalesce("component", "class").alias("component")).join(merged, "component", "left").select(
+        "n", "mark", F.coalesce("merged", "component").alias("component"))
+    return rows.join(found, ["n", "mark"], "left").select(
+        "doc_id", F.col("n").alias("n_shingles"),
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
