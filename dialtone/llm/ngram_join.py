@@ -27,6 +27,8 @@ from dialtone.llm.words import IdFilter, chunks, fingerprint_words, mix, utf8, w
 
 #: Grams share this many counters when their document frequency is estimated for the rare-first order.
 COUNTERS = 1 << 18
+#: Length of the sketches that candidate pairs are compared by before their whole sets are.
+PAIR_SKETCH_BITS = 1024
 
 
 def gram_sets(column: pa.Array, words_in_gram: int) -> Iterator[np.ndarray]:
@@ -44,6 +46,13 @@ def gram_sets(column: pa.Array, words_in_gram: int) -> Iterator[np.ndarray]:
         yield own[fresh]
 
 
+def parities(grams: np.ndarray, bits: int) -> np.ndarray:
+    """One bit per range of fingerprints: whether the set has an odd number there. ``bits`` is a power of two."""
+    place = grams >> np.uint64(65 - bits.bit_length())
+    odd = np.bincount(place.astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view("<i8")
+
+
 def rarest(grams: np.ndarray, frequency: np.ndarray, most: int) -> np.ndarray:
     """The ``most`` grams of a sorted set with the lowest frequency, rarest first, ties by value."""
     if most < len(grams):
@@ -87,8 +96,7 @@ def _prefixes(docs: DataFrame, order: np.ndarray, words_in_gram: int, percent: i
             sizes, marks, odd_a, odd_b, firsts = [], [], [], [], []
             for grams in gram_sets(batch.column("text"), words_in_gram):
                 n = len(grams)
-                bits = np.bincount((grams >> np.uint64(57)).astype(np.int64), minlength=128) & 1
-                sketch = np.packbits(bits.astype(np.uint8)).view("<i8")
+                sketch = parities(grams, 128)
                 frequency = shared.value[(grams % np.uint64(COUNTERS)).astype(np.int64)]
                 sizes.append(n)
                 marks.append(mix(grams + np.uint64(n)).sum(dtype=np.uint64).astype(np.int64))
@@ -128,14 +136,31 @@ def _verified(met: DataFrame, texts: DataFrame, words_in_gram: int, percent: int
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(wanted.rows(b, "doc_id") for b in batches):
-            sets = [g.view(np.int64) for g in gram_sets(batch.column("text"), words_in_gram)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["class", "grams"])
-
-    sets = stored(texts.mapInArrow(grams, "class long, grams array<long>"))
-    both = F.size(F.array_intersect("ga", "gb"))
-    return pairs.join(sets.select(F.col("class").alias("a"), F.col("grams").alias("ga")), "a").join(
-        sets.select(F.col("class").alias("b"), F.col("grams").alias("gb")), "b").filter(
-        both * 100 >= (F.size("ga") + F.size("gb") - both) * percent).select("a", "b")
+            found = list(gram_sets(batch.column("text"), words_in_gram))
+            sets = [g.view(np.int64) for g in found]
+            odd = [parities(g, PAIR_SKETCH_BITS) for g in found]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64())), pa.array([len(g) for g in found], pa.int64()),
+                 pa.array(odd, pa.list_(pa.int64()))], ["class", "grams", "n", "odd"])
+
+    sets = stored(texts.mapInArrow(grams, "class long, grams array<long>, n long, odd array<long>"))
+
+    def beside(left: DataFrame, right: DataFrame, *columns: str) -> DataFrame:
+        """``columns`` of ``right`` for both ends of each pair, as ``a_`` and ``b_`` columns."""
+        for end in ("a", "b"):
+            left = left.join(right.select(F.col("class").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in columns]), end)
+        return left
+
+    # Whole sets travel only for pairs whose long sketches allow the similarity.
+    apart = F.aggregate(F.zip_with("a_odd", "b_odd", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, bits: n + bits)
+    alike = stored(beside(pairs, sets, "n", "odd").filter(
+        apart <= F.col("a_n") + F.col("b_n") - 2 * _least_overlap(F.col("a_n"), F.col("b_n"), percent)).select("a", "b").distinct())
+    left = IdFilter(alike.select("a").union(alike.select("b")))
+    whole = sets.select("class", "grams").mapInArrow(
+        lambda batches: (left.rows(b, "class") for b in batches), "class long, grams array<long>")
+    both = F.size(F.array_intersect("a_grams", "b_grams"))
+    return beside(alike, whole, "grams").filter(
+        both * 100 >= (F.size("a_grams") + F.size("b_grams") - both) * percent).select("a", "b")
 
 
 def _repeated_ids(real: DataFrame, same_set: DataFrame) -> DataFrame:
