@@ -20,6 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dialtone.llm.components import stored
 from dialtone.llm.words import chunks
 
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
@@ -100,16 +101,17 @@ class PieceModel:
 
 
 def learn_languages(labelled: DataFrame, vocabulary: str, per_language: int = 200, rounds: int = 5) -> PieceModel:
-    """Fit on at most ``per_language`` whole texts of each non-NULL ``lang``, picked by a hash of the text.
+    """Fit on at most ``per_language`` different whole texts of each non-NULL ``lang``, picked by a hash of the text.
 
-    Only that bounded sample reaches the driver.
+    Copies count once, so a text that is repeated often leaves room for the others. Only that bounded sample reaches the driver.
     """
     rows = labelled.filter("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("h"))
-    sizes = rows.groupBy("lang").count()
+    texts = stored(rows.select("lang", "h").distinct())
+    sizes = texts.groupBy("lang").count()
     spread = F.pmod("h", F.lit(1 << 30)) * F.col("count") < F.lit(float(4 * per_language + 40)) * (1 << 30)
-    few = rows.join(F.broadcast(sizes), "lang").filter(spread)
     own = Window.partitionBy("lang").orderBy("h")
-    sample = few.withColumn("n", F.row_number().over(own)).filter(F.col("n") <= per_language).select("lang", "text").toPandas()
+    few = texts.join(F.broadcast(sizes), "lang").filter(spread).withColumn("n", F.row_number().over(own)).filter(F.col("n") <= per_language)
+    sample = rows.join(F.broadcast(few.select("lang", "h")), ["lang", "h"]).groupBy("lang", "h").agg(F.min("text").alias("text")).toPandas()
     languages, pieces = sorted(set(sample["lang"])), read_pieces(vocabulary)
     learned = []
     for lang in languages:
