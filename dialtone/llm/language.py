@@ -25,7 +25,8 @@ from dialtone.llm.words import chunks
 
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 START = "▁"
-LONGEST_PIECE = 8
+#: Few words go on like a piece longer than this, so only these are looked up further.
+HEAD = 8
 #: Longer letter runs are scored in parts of this size, which keeps their probability above zero.
 PART = 32
 #: Probability of a character that no piece of the vocabulary covers.
@@ -42,7 +43,7 @@ def read_pieces(path: str) -> list[str]:
     """Distinct lower-case pieces of letters, with or without the sign for a word's start."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     found = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in found if len(p) <= LONGEST_PIECE and p != START and WORD.fullmatch(p.removeprefix(START)))
+    return sorted(p for p in found if p != START and WORD.fullmatch(p.removeprefix(START)))
 
 
 def letter_words(text: str | None) -> list[str]:
@@ -59,12 +60,19 @@ class PieceModel:
 
     def __init__(self, languages: Sequence[str], pieces: Sequence[str], p: np.ndarray):
         self.languages, self.ids, self.p = list(languages), {x: i for i, x in enumerate(pieces)}, p
+        self.longest, self.heads = max(map(len, pieces), default=1), {x[:HEAD] for x in pieces if len(x) > HEAD}
 
     def _arcs(self, words: list[str]) -> Iterator[tuple[int, int, np.ndarray]]:
         """For words of one length: every (from, to, piece id per word); -1 where there is no such piece."""
         ids, other = self.ids, len(self.ids)
+        further = [[i for i, w in enumerate(words) if w[at : at + HEAD] in self.heads] for at in range(len(words[0]) - HEAD)]
         for to in range(1, len(words[0]) + 1):
-            for at in range(max(0, to - LONGEST_PIECE), to):
+            for at in range(max(0, to - self.longest), to - HEAD):
+                if further[at]:
+                    piece = np.full(len(words), -1)
+                    piece[further[at]] = [ids.get(words[i][at:to], -1) for i in further[at]]
+                    yield at, to, piece
+            for at in range(max(0, to - HEAD), to):
                 miss = other if at == to - 1 else -1
                 yield at, to, np.array([ids.get(w[at:to], miss) for w in words])
 
