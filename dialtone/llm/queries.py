@@ -62,7 +62,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate credentials in all documents, with the forest's verdict on each."""
-    return scan_secrets(read_table(spark, data_dir, "documents", ["doc_id", "text", "source"]))
+    return scan_secrets(read_table(spark, data_dir, "documents", ["doc_id", "text", "source"])).drop("text_key")
 
 
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
