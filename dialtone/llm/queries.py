@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialtone.llm.language import default_vocabulary, identify_languages, learn_languages
+from dialtone.llm.lexical_search import rank_documents
+from dialtone.llm.merkle import folded, prove_rows
 from dialtone.llm.mixture import mix_sources
 from dialtone.llm.neighbours import nearest_neighbours
 from dialtone.llm.ngram_join import similar_groups
@@ -18,6 +20,7 @@ from dialtone.llm.pitman_yor import score_texts
 from dialtone.llm.quality import judge_quality
 from dialtone.llm.repeats import remove_repeats
 from dialtone.llm.secrets import scan_secrets
+from dialtone.llm.simhash import near_copies
 from dialtone.llm.token_files import read_token_files, write_token_files
 from dialtone.llm.tokens import default_tokenizer
 from dialtone.session import fresh_folder
@@ -87,3 +90,29 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors to every hundredth one."""
     return nearest_neighbours(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]), F.col("vec_id") % 100 == 0)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proof for every document that it belongs to the data set, tried on copies that lost their line breaks.
+
+    Every document whose id has an even checksum is received without its line breaks. The
+    digest of what was received is led along the proof; it reaches the root only if nothing changed.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    flat = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    proved = prove_rows(docs, received={"text": flat})
+    siblings = F.array_join(F.zip_with("before", "after", lambda left, right: F.concat(left, right)), "")
+    reached = proved.withColumn("folded_root", folded(F.col("received_leaf"), F.col("before"), F.col("after")))
+    return reached.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+                          (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return rank_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]),
+                          read_table(spark, data_dir, "benchmark", ["item_id", "text"]))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most 3 of 64 bits."""
+    return near_copies(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
