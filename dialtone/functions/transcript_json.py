@@ -7,10 +7,8 @@ A result document looks like::
        "speaker_labels": {"segments": [{"speaker_label", "start_time", "end_time", "items": [...]}]},
        "items": [{"start_time", "end_time", "type", "alternatives": [{"confidence", "content"}]}]}}
 
-Every leaf is a string. Documents are parsed once into a VARIANT (NULL for
-malformed text) and read by path, which keeps
-the work inside Spark's generated code. Nested arrays that become columns
-are decoded with ``from_json`` and a schema that holds only the fields used.
+Every leaf is a string. Documents are read with ``from_json`` and schemas that hold
+only the fields used.
 """
 
 from __future__ import annotations
@@ -85,61 +83,51 @@ ITEMS_DOC = T.StructType(
 ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
 
+_DOCUMENT = "struct<results:struct<transcripts:array<string>,items:array<string>,speaker_labels:struct<segments:array<string>>>>"
+
+
 def parsed(json_text: Column | str) -> Column:
-    """The document as a VARIANT, NULL when the text is not exactly one JSON value.
+    """The parts of a document that ingestion needs, NULL when the text is not exactly one JSON object.
+
+    ``results`` has the arrays ``transcripts``, ``items`` and ``speaker_labels.segments``
+    with their elements as JSON text; ``stated`` is the text of ``results.transcripts``
+    whatever its type. Absent, null and mistyped parts are NULL. Of a repeated key the
+    last value counts, in any session.
 
-    The parser stops after a value and ignores what follows. So the text is read as
-    the first of two array elements: anything after it breaks the array or adds to it.
+    The parser ignores what follows a value. So the text is read once as the only element
+    of an array and once as the only value of an object: no text after it fits into both.
     """
     c = F.col(json_text) if isinstance(json_text, str) else json_text
-    both = F.from_json(F.concat(F.lit("["), c, F.lit(',"~end~"]')), "array<variant>", ANY_LENGTH)
-    return F.when(F.size(both) == 2, both[0])
+    listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<{_DOCUMENT}>", ANY_LENGTH)
+    held = F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), "v struct<results:struct<transcripts:string>>", ANY_LENGTH)["v"]
+    only = F.get(listed, F.lit(0))
+    return F.when((F.array_size(listed) == 1) & only.isNotNull() & held.isNotNull(), F.struct(
+        only["results"].alias("results"), held["results"]["transcripts"].alias("stated")))
 
 
-def is_object(doc: Column) -> Column:
-    """True when the parsed document is a JSON object (not an array, scalar or null)."""
-    return F.try_variant_get(doc, "$", "map<string,variant>").isNotNull()
-
-
-def transcripts_state(doc: Column) -> tuple[Column, Column]:
-    """``(present, non_empty_array)`` for ``results.transcripts``.
+def unusable_reason(doc: Column) -> Column:
+    """``malformed``, ``empty_transcripts`` or NULL (usable) of a parsed document.
 
-    ``present`` is false when ``results``, ``transcripts`` or both are
-    absent or JSON null.
+    ``results.transcripts`` may be absent or null, but otherwise must be a non-empty array.
     """
-    raw = F.variant_get(doc, "$.results.transcripts", "variant")
-    present = raw.isNotNull() & ~F.is_variant_null(raw)
-    arr = F.try_variant_get(doc, "$.results.transcripts", "array<variant>")
-    return present, F.coalesce(F.size(arr) > 0, F.lit(False))
+    filled = F.coalesce(F.array_size(doc["results"]["transcripts"]) > 0, F.lit(False))
+    return F.when(doc.isNull(), F.lit("malformed")).when(doc["stated"].isNotNull() & ~filled, F.lit("empty_transcripts"))
 
 
 def usable(doc: Column) -> Column:
-    """A document is usable when it is a JSON object whose ``results.transcripts``,
-    if present and not null, is a non-empty array."""
-    present, non_empty = transcripts_state(doc)
-    return F.coalesce(is_object(doc) & (~present | non_empty), F.lit(False))
-
-
-def unusable_reason(doc: Column) -> Column:
-    """``malformed``, ``empty_transcripts`` or NULL (usable)."""
-    present, non_empty = transcripts_state(doc)
-    return (
-        F.when(doc.isNull() | ~is_object(doc), F.lit("malformed"))
-        .when(present & ~non_empty, F.lit("empty_transcripts"))
-    )
+    """True when a parsed document can be ingested."""
+    return unusable_reason(doc).isNull()
 
 
 def transcript_text(doc: Column) -> Column:
     """``results.transcripts[0].transcript``, or ``''`` when any step is absent or null."""
-    return F.coalesce(
-        F.try_variant_get(doc, "$.results.transcripts[0].transcript", "string"), F.lit("")
-    )
+    first = F.get(doc["results"]["transcripts"], F.lit(0))
+    return F.coalesce(F.from_json(first, "transcript string", ANY_LENGTH)["transcript"], F.lit(""))
 
 
-def array_length(doc: Column, path: str) -> Column:
-    """Length of the array at ``path``; 0 when absent, null or not an array."""
-    arr = F.try_variant_get(doc, path, "array<variant>")
-    return F.coalesce(F.size(arr), F.lit(0)).cast("int")
+def array_length(part: Column) -> Column:
+    """Length of an array of a parsed document; 0 when absent, null or not an array."""
+    return F.coalesce(F.array_size(part), F.lit(0)).cast("int")
 
 
 def speaker_segments(json_text: Column | str) -> Column:

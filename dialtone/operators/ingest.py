@@ -169,12 +169,13 @@ def job_outcomes(
     )
 
 
-def usable_documents(docs: DataFrame) -> DataFrame:
-    """One row per result URI holding a usable document, with its text.
+def usable_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row per ``transcript_uri`` of ``wanted`` that holds a usable document, with its text.
 
-    Copies of one URI are identical, so any copy represents it.
+    The store keeps the documents of all runs, so only the wanted ones are shuffled and
+    parsed. Copies of one URI are identical, so any copy represents it.
     """
-    one = docs.dropDuplicates(["transcript_uri"])
+    one = docs.join(wanted.select("transcript_uri").distinct(), "transcript_uri", "left_semi").dropDuplicates(["transcript_uri"])
     parsed = one.select("transcript_uri", "transcript_json", tj.parsed("transcript_json").alias("_v"))
     return parsed.filter(tj.usable(F.col("_v"))).select(
         "transcript_uri", "transcript_json", tj.transcript_text(F.col("_v")).alias("transcript_text")
@@ -202,7 +203,7 @@ def new_raw_transcriptions(
     done = outcomes.filter(
         (F.col("status") == "COMPLETED") & F.col("transcript_uri").isNotNull()
     ).select("job_name", "transcript_uri", "completion_time")
-    with_doc = done.join(usable_documents(docs), "transcript_uri", "inner")
+    with_doc = done.join(usable_documents(docs, done), "transcript_uri", "inner")
     return with_doc.join(first_submission(jobs), "job_name", "left").select(
         "job_name",
         "file_key",
@@ -221,13 +222,9 @@ def files_to_retry(jobs: DataFrame, outcomes: DataFrame, docs: DataFrame) -> Dat
     usable document. The reason is ``submit_failed``, ``job_failed``,
     ``timed_out`` or ``no_result``.
     """
-    good_uris = usable_documents(docs).select("transcript_uri")
-    yielding_jobs = (
-        outcomes.filter(F.col("status") == "COMPLETED")
-        .join(good_uris, "transcript_uri", "inner")
-        .select("job_name")
-        .distinct()
-    )
+    completed = outcomes.filter(F.col("status") == "COMPLETED")
+    good_uris = usable_documents(docs, completed).select("transcript_uri")
+    yielding_jobs = completed.join(good_uris, "transcript_uri", "inner").select("job_name").distinct()
     yielded = (
         jobs.join(yielding_jobs, "job_name", "inner")
         .select("file_key")

@@ -27,8 +27,8 @@ def extract_transcript(docs: DataFrame) -> DataFrame:
         "transcript_uri",
         ok.alias("usable"),
         F.when(ok, tj.transcript_text(F.col("_v"))).alias("transcript_text"),
-        F.when(ok, tj.array_length(F.col("_v"), "$.results.items")).alias("n_items"),
-        F.when(ok, tj.array_length(F.col("_v"), "$.results.speaker_labels.segments")).alias(
+        F.when(ok, tj.array_length(F.col("_v.results.items"))).alias("n_items"),
+        F.when(ok, tj.array_length(F.col("_v.results.speaker_labels.segments"))).alias(
             "n_segments"
         ),
         "transcript_json",

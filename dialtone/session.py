@@ -27,10 +27,10 @@ def build_session(
     """Create or reuse a session with the settings the library relies on.
 
     Session time zone is UTC (all stored timestamps are UTC), AQE is on so
-    shuffle partitions coalesce and skewed joins split at run time, JSON objects
-    may repeat a key (the last one counts), and the web UI stays off. Streaming state (de-duplication keys, first statuses
-    per job) lives in RocksDB on executor disk rather than on the JVM heap,
-    since it grows with the number of distinct keys.
+    shuffle partitions coalesce and skewed joins split at run time, and the web UI
+    stays off. Streaming state (de-duplication keys, first statuses per job) lives in
+    RocksDB on executor disk rather than on the JVM heap, since it grows with the
+    number of distinct keys.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -38,7 +38,6 @@ def build_session(
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

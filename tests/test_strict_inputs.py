@@ -12,12 +12,22 @@ from dialtone.sources.files import read_transcript_docs
 
 
 def test_only_one_whole_json_object_is_usable(spark):
+    # Made-up documents, most of them broken on purpose.
     whole = '{"results": {"transcripts": [{"transcript": "hello"}]}}'
     texts = {"whole": whole, "twice": whole + whole, "tail": whole + " garbage", "more": whole + ',{}', "array": "[]", "cut": whole[:-2],
-             "again": '{"a": 1, "a": 2}', "null": None}
+             "again": '{"a": 1, "a": 2}', "null": None, "closes": '{"a":1},"~end~"] junk', "bracket": '{"a":1}] junk', "brace": '{"a":1}} junk',
+             "number": "5", "word": "null", "object": '{"results": {"transcripts": {}}}', "text": '{"results": {"transcripts": "[1]"}}',
+             "none": '{"results": {"transcripts": null}}', "empty": '{"results": {"transcripts": []}}', "bare": "{}"}
     docs = spark.createDataFrame(list(texts.items()), "transcript_uri string, transcript_json string")
     got = {r.transcript_uri: r.usable for r in extract_transcript(docs).collect()}
-    assert got == {k: k in ("whole", "again") for k in texts}
+    assert got == {k: k in ("whole", "again", "none", "bare") for k in texts}
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    # A made-up document that states its parts twice.
+    text = '{"results": 1, "results": {"transcripts": [{"transcript": "old", "transcript": "new"}], "items": 7, "items": [1, {"a": []}]}}'
+    row = extract_transcript(spark.createDataFrame([("u", text)], "transcript_uri string, transcript_json string")).first()
+    assert (row.usable, row.transcript_text, row.n_items, row.n_segments, row.transcript_json) == (True, "new", 2, 0, text)
 
 
 def test_a_very_long_transcript_is_read_whole(spark):
