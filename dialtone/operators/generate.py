@@ -25,8 +25,9 @@ from dialtone.functions.scoring import churn_probability
 from dialtone.operators.numbering import exclusive_prefix_sums
 
 LAST_DAY = "2024-12-31"
-LONGEST_DAYS = 2100
-MOST_MONTHS, MOST_PAYMENTS, MOST_WEEKS, MOST_TICKETS = 24, 24, 80, 5
+NEWEST_DAYS, LONGEST_DAYS = 210, 2100
+MOST_MONTHS, MOST_PAYMENTS, MOST_WEEKS, MOST_TICKETS = 23, 24, 80, 5
+COMPLAINING = 0.6
 
 GIVEN_NAMES = ["Ada", "Ben", "Chloé", "Dmitri", "Elif", "Farid", "Grace", "Hugo", "Ines", "Jonas", "Keiko", "Liam", "Mara", "Noor", "Otto", "Priya"]
 FAMILY_NAMES = ["Abbott", "Baker", "Costa", "Dubois", "Eriksen", "Fischer", "Grant", "Haddad", "Ito", "Jansen", "Kaur", "Lund", "Moreau", "Novak", "O'Neil", "Pérez"]
@@ -90,7 +91,7 @@ def pick(u: Column, weights: Mapping[str, int]) -> Column:
 
 def days_with_us() -> Column:
     """Days from a customer's registration to the last day of the data; newer customers are more common."""
-    return (F.lit(120) + F.floor(F.pow(unit("registered", "id"), 1.5) * (LONGEST_DAYS - 120))).cast("int")
+    return (F.lit(NEWEST_DAYS) + F.floor(F.pow(unit("registered", "id"), 1.5) * (LONGEST_DAYS - NEWEST_DAYS))).cast("int")
 
 
 def appetite() -> Column:
@@ -129,11 +130,14 @@ def _customer_base(customers: DataFrame) -> DataFrame:
 
 
 def generate_accounts(customers: DataFrame) -> DataFrame:
-    """One account per customer: the plan fits the usage, the price the plan and its lines, the tenure the registration."""
+    """One account per customer: the plan fits the usage, the price the plan and its lines.
+
+    The tenure counts from the end of a first half year on trial.
+    """
     plan = within(F.least(F.lit(0.999), appetite() * 0.8 + unit("plan", "id") * 0.3), 1, len(PLANS))
     lines = within(F.pow(unit("lines", "id"), 2), 1, 5)
     rows = _customer_base(customers).select(
-        "*", plan.alias("_plan"), lines.alias("_lines"), F.greatest(F.lit(1), F.least(F.lit(71), F.floor(days_with_us() / 30))).cast("int").alias("_tenure"))
+        "*", plan.alias("_plan"), lines.alias("_lines"), F.least(F.lit(71), F.floor((days_with_us() - 180) / 30)).cast("int").alias("_tenure"))
     price = money(F.element_at(F.array(*map(F.lit, PLAN_PRICE)), F.col("_plan")) + 7 * F.col("_lines") + 12 * unit("extras", "id"), 30, 149.99)
     return rows.withColumn("_price", price).select(
         format_key("ACC", "id", 6).alias("account_id"),
@@ -154,14 +158,19 @@ def generate_accounts(customers: DataFrame) -> DataFrame:
 
 
 def _child_counts() -> dict[str, tuple[Column, int]]:
-    """Per kind of child: how many a customer has, and the most that anyone can have."""
+    """Per kind of child: how many a customer has, and the most that anyone can have.
+
+    Payments start with the registration, metered usage after three months and network reports
+    after 130 days. A fixed share of the customers has tickets, and another sends reports.
+    """
     days = days_with_us()
+    complains = unit("complains", "id")
     reports = unit("reports", "id") < 0.8
     return {
-        "usage": (F.least(F.lit(MOST_MONTHS), F.floor(days / 31)), MOST_MONTHS),
-        "tickets": (F.floor(F.pow(unit("complains", "id"), 1.5) * (MOST_TICKETS + 1)), MOST_TICKETS),
+        "usage": (F.least(F.lit(MOST_MONTHS), F.floor(days / 30) - 3), MOST_MONTHS),
+        "tickets": (F.when(complains < COMPLAINING, 1 + F.floor(F.pow(complains / COMPLAINING, 1.5) * MOST_TICKETS)).otherwise(0), MOST_TICKETS),
         "payments": (F.least(F.lit(MOST_PAYMENTS), F.floor(days / 30)), MOST_PAYMENTS),
-        "network": (F.when(reports, F.least(F.lit(MOST_WEEKS), F.floor(days / 7))).otherwise(0), MOST_WEEKS),
+        "network": (F.when(reports, F.least(F.lit(MOST_WEEKS), F.floor((days - 130) / 7))).otherwise(0), MOST_WEEKS),
     }
 
 
@@ -192,7 +201,7 @@ def _numbered_children(customers: DataFrame, kind: str, offsets: DataFrame | Non
 
 
 def generate_usage_data(customers: DataFrame, num_partitions: int | None = None, offsets: DataFrame | None = None) -> DataFrame:
-    """A row for each of a customer's last months, up to 24; calls fall and data grows with a customer's appetite."""
+    """A row for each of a customer's last 4 to 23 months; calls fall and data grows with a customer's appetite."""
     rows = _numbered_children(customers, "usage", offsets, num_partitions)
     count = _child_counts()["usage"][0]
     month = F.add_months(_last_day(), (F.col("nth") - count + 1).cast("int"))
@@ -213,7 +222,7 @@ def generate_usage_data(customers: DataFrame, num_partitions: int | None = None,
 
 
 def generate_support_tickets(customers: DataFrame, num_partitions: int | None = None, offsets: DataFrame | None = None) -> DataFrame:
-    """Up to five tickets per customer; urgent ones are closed sooner, slow ones are rated lower."""
+    """One to five tickets for 60 % of the customers; urgent ones are closed sooner, slow ones are rated lower."""
     own = ("id", "nth")
     rows = _numbered_children(customers, "tickets", offsets, num_partitions).select(
         "*", within(unit("urgency", *own), 0, 3).alias("_urgent"), (unit("closed", *own) < 0.85).alias("_closed"))
@@ -236,7 +245,7 @@ def generate_support_tickets(customers: DataFrame, num_partitions: int | None =
 
 
 def generate_billing_payments(customers: DataFrame, num_partitions: int | None = None, offsets: DataFrame | None = None) -> DataFrame:
-    """A payment every 30 days, up to 24; some customers are far less reliable than others."""
+    """A payment every 30 days, 7 to 24 in all; some customers are far less reliable than others."""
     own = ("id", "nth")
     risk = F.pow(unit("reliable", "id"), 4)
     failed = unit("fails", *own) < 0.02 + 0.2 * risk
@@ -256,7 +265,7 @@ def generate_billing_payments(customers: DataFrame, num_partitions: int | None =
 
 
 def generate_network_quality(customers: DataFrame, num_partitions: int | None = None, offsets: DataFrame | None = None) -> DataFrame:
-    """Weekly measurements, up to 80, for four fifths of the customers, all around the customer's own reception."""
+    """Weekly measurements, 11 to 80, for four fifths of the customers, all around the customer's own reception."""
     rows = _numbered_children(customers, "network", offsets, num_partitions)
     count = _child_counts()["network"][0]
     own = ("id", "nth")

@@ -273,6 +273,22 @@ def job_name_collisions(jobs: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_documents(stored: DataFrame, status_log: DataFrame) -> DataFrame:
+    """``file_name``, ``state`` and ``n_jobs`` of every result document stored or expected.
+
+    ``stored`` has one row per file (file_name). A completed job expects the file that its
+    result URI ends in. A file is ``matched``, ``missing`` (only expected) or ``unclaimed``
+    (only stored); ``n_jobs`` counts the jobs that expect it. Names are compared exactly.
+    """
+    done = status_log.filter((F.col("status") == "COMPLETED") & F.col("transcript_uri").isNotNull())
+    expected = done.select(base_name("transcript_uri").alias("file_name"), "job_name").filter("file_name <> ''").distinct().groupBy(
+        "file_name").agg(F.count("job_name").alias("n_jobs"))
+    there = stored.select("file_name").distinct().withColumn("stored", F.lit(True))
+    state = F.when(F.col("n_jobs").isNull(), "unclaimed").when(F.col("stored"), "matched").otherwise("missing")
+    return there.join(expected, "file_name", "full").select(
+        "file_name", state.alias("state"), F.coalesce("n_jobs", F.lit(0).cast("bigint")).alias("n_jobs"))
+
+
 # Reference SQL (DuckDB) over views named like the tables.
 AUDIO_FILTER = """(ends_with(file_key, '.mp3') OR ends_with(file_key, '.mp4') OR ends_with(file_key, '.wav')
   OR ends_with(file_key, '.flac') OR ends_with(file_key, '.m4a') OR ends_with(file_key, '.ogg')

@@ -8,8 +8,11 @@ return the rows read back from it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from dialtone.operators import churn_history as history
 from dialtone.operators import churn_reports as cr
 from dialtone.operators import table_checks as tc
 from dialtone.operators import usage_reports as ur
@@ -204,3 +207,23 @@ FROM network_quality
 def billing_payment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures, lateness and amounts of billing payments per method and month; repeated rows count once."""
     return ur.billing_payment_stats(read_table(spark, data_dir, "billing_payments").distinct())
+
+
+#: The first of each month for which a training row is made.
+SNAPSHOTS = [dt.date(2024, month, 1) for month in range(4, 9)]
+
+
+def churn_training_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes what was known of each customer at each month's start, with churn in the next 90 days, and returns it."""
+    facts = [_t(spark, data_dir, name) for name in ("churn_labels", "usage_data", "support_tickets", "billing_payments", "network_quality")]
+    return create_table(history.training_snapshots(*facts, SNAPSHOTS), f"{fresh_folder(spark, 'snapshots')}/churn_training_snapshots")
+
+
+def payment_failures_before_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed and late payments in the 90 days before each churn, beside those of active customers."""
+    return history.payment_failures_before_churn(_t(spark, data_dir, "churn_labels"), _t(spark, data_dir, "billing_payments"))
+
+
+def churn_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of accounts still active after each month of tenure, per contract type."""
+    return history.survival_curve(_t(spark, data_dir, "churn_labels"), _t(spark, data_dir, "accounts"))

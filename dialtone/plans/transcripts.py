@@ -12,10 +12,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialtone.operators import ingest
+from dialtone.operators import dialogue, ingest
 from dialtone.operators import transcripts as tr
 from dialtone.session import fresh_folder
-from dialtone.sources.sinks import create_table, replace_table
+from dialtone.sources.sinks import create_table
 from dialtone.sources.tables import read_table
 
 # Run parameters of the current ingestion run.
@@ -79,13 +79,13 @@ def quarantine_bad_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilds the call table in full from the raw table and returns it."""
     calls = tr.call_transcripts(_t(spark, data_dir, "raw_transcriptions"), RUN_TS)
-    return replace_table(calls, f"{fresh_folder(spark, 'calls')}/call_transcripts")
+    return create_table(calls, f"{fresh_folder(spark, 'calls')}/call_transcripts")
 
 
 def speaker_utterances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilds the utterance table in full and returns it ordered by job and start time."""
     utt = tr.utterances_from_raw(_t(spark, data_dir, "raw_transcriptions"))
-    stored = replace_table(utt, f"{fresh_folder(spark, 'utterances')}/speaker_utterances")
+    stored = create_table(utt, f"{fresh_folder(spark, 'utterances')}/speaker_utterances")
     return tr.order_utterances(stored)
 
 
@@ -131,3 +131,19 @@ def job_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job names shared by two or more submissions."""
     return ingest.job_name_collisions(_t(spark, data_dir, "transcribe_jobs"))
+
+
+def speaker_turn_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of every speaker segment, so that a call reads as a dialogue."""
+    return dialogue.speaker_turn_text(_t(spark, data_dir, "raw_transcriptions"))
+
+
+def call_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every silence within each call, to spot hold times and dropped lines."""
+    return dialogue.call_silences(_t(spark, data_dir, "raw_transcriptions"))
+
+
+def validate_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the rules that ingested calls break, with the number of rows, to a table and returns it."""
+    failures = dialogue.transcript_failures(_t(spark, data_dir, "raw_transcriptions"))
+    return create_table(failures, f"{fresh_folder(spark, 'transcript_checks')}/transcript_failures")

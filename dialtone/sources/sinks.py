@@ -1,15 +1,13 @@
-"""Table sinks: create, rebuild, append with schema widening, and views.
+"""Table sinks without a catalog: create, and append with schema widening.
 
-A table is a Parquet folder at a location the caller chooses (a
-"namespace" is a parent folder), so jobs need no metastore and every
-executor writes its own files in parallel. Each sink returns the table read
-back from storage, so callers continue from the stored rows rather than
-from the lineage that produced them.
+A table is a Parquet folder at a location the caller chooses, so jobs need no
+metastore and every executor writes its own files in parallel. Each sink returns
+the table read back from storage, so callers continue from the stored rows rather
+than from the lineage that produced them.
 """
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +34,6 @@ def create_tables(frames: dict[str, DataFrame], max_parallel: int = 4) -> dict[s
         return {path: f.result() for path, f in futures.items()}
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Rebuild the table at ``path`` in full from ``df``."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path`` with all appended columns merged, or None if it does not exist."""
     try:
@@ -101,23 +93,3 @@ def append_evolving(df: DataFrame, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path).select(
         *[f.name for f in schema.fields]
     )
-
-
-def create_view(spark: SparkSession, name: str, query: DataFrame | str) -> DataFrame:
-    """Register ``query`` (a frame or SQL text) as a session view named ``name``."""
-    df = spark.sql(query) if isinstance(query, str) else query
-    df.createOrReplaceTempView(name)
-    return spark.table(name)
-
-
-def reset_namespace(
-    spark: SparkSession, root: str, views: list[str] | tuple[str, ...] = ()
-) -> str:
-    """Start a repeatable rebuild: a fresh namespace folder under ``root``, named views dropped.
-
-    Tables of the new build are written into the returned folder, so a
-    rebuild never collides with, or deletes, the files of an earlier one.
-    """
-    for v in views:
-        spark.catalog.dropTempView(v)
-    return f"{root.rstrip('/')}/ns-{uuid.uuid4().hex[:12]}"

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql.utils import AnalysisException
 
 from dialtone.session import fresh_folder
 from dialtone.sources.files import list_files, read_transcript_docs
@@ -49,17 +50,19 @@ def test_list_files(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     os.makedirs(f"{root}/calls/east", exist_ok=True)
     os.makedirs(f"{root}/calls/empty-folder", exist_ok=True)
-    for name, body in [("calls/east/a b.wav", b"12345"), ("calls/east/réunion.mp3", b"xy"), ("top.txt", b"z")]:
+    bodies = {"calls/east/a b.wav": b"12345", "calls/east/réunion.mp3": b"xy", "top.txt": b"z", "calls/_empty": b"", ".hidden": b"h",
+              ".top.txt.crc": b"sum", ".alone.crc": b"1"}
+    for name, body in bodies.items():
         with open(f"{root}/{name}", "wb") as fh:
             fh.write(body)
     t = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc).timestamp()
     os.utime(f"{root}/top.txt", (t, t))
     got = {r.file_key: r for r in list_files(spark, root).collect()}
-    assert set(got) == {"calls/east/a b.wav", "calls/east/réunion.mp3", "top.txt"}
+    assert set(got) == set(bodies) - {".top.txt.crc"} and got["calls/_empty"].size_bytes == 0
     assert got["calls/east/a b.wav"].size_bytes == 5 and got["calls/east/a b.wav"].file_name == "a b.wav"
     assert got["top.txt"].last_modified == dt.datetime(2024, 6, 1)
     assert {r.file_key for r in list_files(spark, root, "calls").collect()} == {
-        "calls/east/a b.wav", "calls/east/réunion.mp3"}
+        "calls/east/a b.wav", "calls/east/réunion.mp3", "calls/_empty"}
     here = os.getcwd()
     try:
         os.chdir(os.path.dirname(root))
@@ -75,7 +78,7 @@ def test_read_transcript_docs_is_byte_exact(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # Made-up documents: one with a newline and accents, one malformed.
     docs = {"a.json": '{"results": {"transcripts": [{"transcript": "Réunion\\nOK"}]}}\n',
-            "b.json": '{"results": '}
+            "b.json": '{"results": ', "_empty.json": "", ".hidden%20 name": "{}"}
     for name, text in docs.items():
         with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
             fh.write(text)
@@ -83,6 +86,16 @@ def test_read_transcript_docs_is_byte_exact(spark):
     assert got == docs
 
 
+def test_stored_and_expected_documents_are_compared(spark):
+    from dialtone.operators.ingest import reconcile_documents
+
+    stored = spark.createDataFrame([("a",), ("a",), ("É",), ("_x",)], "file_name string")
+    log = [("j1", "COMPLETED", "s3://b/a"), ("j1", "COMPLETED", "s3://b/a"), ("j2", "COMPLETED", "s3://c/a"), ("j3", "COMPLETED", "s3://b/é"),
+           ("j4", "FAILED", "s3://b/_x"), ("j5", "COMPLETED", None), ("j6", "COMPLETED", "s3://b/")]
+    got = reconcile_documents(stored, spark.createDataFrame(log, "job_name string, status string, transcript_uri string"))
+    assert sorted(map(tuple, got.collect())) == [("_x", "unclaimed", 0), ("a", "matched", 2), ("É", "unclaimed", 0), ("é", "missing", 1)]
+
+
 def test_conform_and_records_keep_one_schema(spark):
     from dialtone.sources.tables import FILE_LISTING_SCHEMA, conform_records, records_frame
 
@@ -97,21 +110,11 @@ def test_conform_and_records_keep_one_schema(spark):
     assert empty.count() == 0 and empty.schema == FILE_LISTING_SCHEMA
 
 
-def test_tables_views_and_namespaces(spark):
-    from dialtone.sources.sinks import create_view, replace_table, reset_namespace
+def test_create_never_overwrites(spark):
     from dialtone.sources.tables import scan_table
 
-    root = fresh_folder(spark, "ns_root")
-    ns1 = reset_namespace(spark, root, ["made_up_view"])
-    ns2 = reset_namespace(spark, root, ["made_up_view"])
-    assert ns1 != ns2 and ns1.startswith(root)
-    path = f"{ns1}/t"
+    path = f"{fresh_folder(spark, 'create')}/t"
     create_table(spark.createDataFrame([(1,), (2,)], "x int"), path)
-    with pytest.raises(Exception):
+    with pytest.raises(AnalysisException):
         create_table(spark.createDataFrame([(3,)], "x int"), path)
-    assert sorted(r.x for r in replace_table(spark.createDataFrame([(5,)], "x int"), path).collect()) == [5]
-    view = create_view(spark, "made_up_view", scan_table(spark, path, ["x"]))
-    assert [r.x for r in view.collect()] == [5]
-    assert [r.y for r in create_view(spark, "made_up_view", "SELECT 9 AS y").collect()] == [9]
-    reset_namespace(spark, root, ["made_up_view"])
-    assert not spark.catalog.tableExists("made_up_view")
+    assert sorted(r.x for r in scan_table(spark, path, ["x"]).collect()) == [1, 2]
