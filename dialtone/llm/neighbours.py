@@ -63,7 +63,7 @@ def _nearest(ids: np.ndarray, vectors: np.ndarray, own: np.ndarray, queries: np.
     if near.shape[1] > k:
         limit = np.minimum(limit, np.partition(near, k - 1, axis=1)[:, k - 1] + 2 * slack)
     for q in range(len(queries)):
-        at = np.flatnonzero(near[q] <= limit[q])
+        at = np.flatnonzero((near[q] <= limit[q]) & (ids != own[q]))
         exact = np.sqrt(((vectors[at] - queries[q]) ** 2).sum(1))
         best = np.lexsort((ids[at], exact))[:k]
         yield own[q], ids[at[best]], exact[best]
@@ -101,7 +101,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, orderi
     rng = np.random.default_rng(seed)
     axes = [np.linalg.qr(rng.normal(size=(size, size)))[0][:, :AXES] for _ in range(orderings)]
     spread = valid.select(F.sqrt(F.avg(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)) / size)).first()[0] or 1.0
-    shifts = rng.uniform(0, 1, size=(orderings, AXES))
+    shifts = rng.uniform(0, 1, size=(orderings, min(AXES, size)))
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
