@@ -10,6 +10,7 @@ dictionary's SHA-256, so any document is read with two short reads. Ids are unsi
 from __future__ import annotations
 
 import hashlib
+import logging
 import struct
 import uuid
 import zlib
@@ -23,13 +24,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialtone.llm.tokens import END_ID, WordEncoder, read_definition, worker_encoder
+from dialtone.llm.tokens import END_ID, read_definition, worker_encoder
 from dialtone.llm.words import chunks, utf8
 
 MAGIC = b"TOKIDS01"
 FOOTER = "<QQ32s8s"
 INDEX = np.dtype([("has_id", "<u8"), ("doc_id", "<i8"), ("at", "<u8"), ("size", "<u8"), ("n", "<u8")])
 DICTIONARY_BYTES = 112_640
+SAMPLE_BYTES = 32_768
 
 
 class TokenFile:
@@ -52,13 +54,35 @@ class TokenFile:
         return np.frombuffer(self._reader.decompress(frame, max_output_size=int(row["n"]) * 4), "<u4")
 
 
+def _pieces(ids: bytes) -> bytes:
+    """Serialised ids, or of a long text eight pieces from its start to its end: ``SAMPLE_BYTES`` at most."""
+    if len(ids) <= SAMPLE_BYTES:
+        return ids
+    size = SAMPLE_BYTES // 8
+    starts = [(len(ids) - size) * k // 7 // 4 * 4 for k in range(8)]
+    return b"".join(ids[at : at + size] for at in starts)
+
+
 def train_dictionary(docs: DataFrame, definition: str, most_documents: int = 1000) -> bytes:
-    """A dictionary from the ids of at most ``most_documents`` texts, picked by hash; empty if there are too few."""
-    sample = docs.select("text", F.xxhash64("text").alias("h")).orderBy("h").limit(most_documents).select("text").collect()
-    ids = WordEncoder(definition).encode([bytes(r.text) for r in sample])
+    """A dictionary from the ids of at most ``most_documents`` different texts, picked by hash.
+
+    The hashes are picked first, and then only these texts are encoded, in tasks. The driver
+    gets ``SAMPLE_BYTES`` of each at most. Too few texts give no dictionary, with a warning.
+    """
+    hashed = docs.select("text", F.xxhash64("text").alias("h"))
+    picked = [r.h for r in hashed.select("h").distinct().orderBy("h").limit(most_documents).collect()]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            ids = worker_encoder(definition).encode(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column("h"), pa.array([_pieces(x) for x in ids], pa.binary())], ["h", "ids"])
+
+    wanted = hashed.filter(F.col("h").isin(picked)).dropDuplicates(["h"])
+    sample = sorted(wanted.mapInArrow(encode, "h long, ids binary").collect())
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, [x[:32768] for x in ids if x]).as_bytes()
-    except (zstandard.ZstdError, ValueError):
+        return zstandard.train_dictionary(DICTIONARY_BYTES, [bytes(r.ids) for r in sample if r.ids]).as_bytes()
+    except (zstandard.ZstdError, ValueError) as error:
+        logging.getLogger(__name__).warning("Token files get no shared dictionary: %s", error)
         return b""
 
 
