@@ -6,7 +6,7 @@ query and nothing passes through the driver.
 
 Sub-packages:
 
-- ``functions``: column expressions (repeatable hash draws, business keys,
+- ``functions``: column expressions (business keys,
   the churn risk rule, result-document parsing).
 - ``operators``: DataFrame-to-DataFrame building blocks (generators,
   gap-free numbering, reports, ingestion steps, the endpoint policy).

@@ -1,4 +1,4 @@
-"""Business keys: a text prefix followed by a zero-padded number."""
+"""Business keys (a text prefix followed by a zero-padded number) and values that exist only under a condition."""
 
 from __future__ import annotations
 
@@ -21,3 +21,9 @@ def parse_key(key: Column | str, prefix: str) -> Column:
     """The BIGINT number after ``prefix`` in a business key (NULL if not numeric)."""
     k = F.col(key) if isinstance(key, str) else key
     return F.substring(k, len(prefix) + 1, 1 << 30).try_cast("bigint")
+
+
+def gated_value(gate: Column, value: Column | object, default: object = None) -> Column:
+    """``value`` where ``gate`` holds, else ``default`` (NULL unless given)."""
+    v = value if isinstance(value, Column) else F.lit(value)
+    return F.when(gate, v).otherwise(F.lit(default))

@@ -19,8 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialtone.functions.draws import bernoulli_flag, gated_value
-from dialtone.functions.keys import format_key, parse_key
+from dialtone.functions.keys import format_key, gated_value, parse_key
 from dialtone.functions.scoring import churn_probability
 from dialtone.operators.numbering import exclusive_prefix_sums
 
@@ -43,23 +42,12 @@ def id_range(spark, n: int) -> DataFrame:
     return spark.range(1, n + 1).select(F.col("id").cast("bigint").alias("id"))
 
 
-def hash_sample(df: DataFrame, keys: Sequence[str | Column], salt: int, pct: int) -> DataFrame:
-    """A repeatable ``pct`` percent sample of entities."""
-    return df.filter(bernoulli_flag(keys, salt, pct))
-
-
 def fan_out(df: DataFrame, name: str, start: int, stop: Column) -> DataFrame:
     """One row per index ``start..stop`` (inclusive) of each parent, as INT column ``name``; none if ``stop`` is lower."""
     indexes = F.when(stop >= start, F.sequence(F.lit(start), stop.cast("int"))).otherwise(F.array().cast("array<int>"))
     return df.select("*", F.explode(indexes).alias(name))
 
 
-def periodic_dates(start: Column, index: Column | str, months: int = 0, days: int = 0) -> Column:
-    """Child index to date: ``index`` calendar months or ``index * days`` days after ``start``."""
-    i = F.col(index) if isinstance(index, str) else index
-    return F.add_months(start, i * months) if months else F.date_add(start, i * days)
-
-
 def unit(name: str, *keys: str) -> Column:
     """A number in [0, 1) that belongs to the keys and the name of what is drawn."""
     return F.pmod(F.xxhash64(F.lit(name), *keys), F.lit(1 << 30)) / F.lit(float(1 << 30))

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialtone.functions import transcript_json as tj
-from dialtone.operators.skew import salted_join
 
 AUDIO_EXTENSIONS = (".mp3", ".mp4", ".wav", ".flac", ".m4a", ".ogg", ".webm")
 
@@ -97,9 +96,10 @@ def job_manifest(
     The job name is ``transcribe_`` + the base name with ``.`` and space
     turned into ``_`` + ``_`` + the run's epoch second. Names shared by two
     or more files get ``_`` + the first 8 hex digits of the MD5 of the key,
-    so every request has its own name. The shared-name count is an
-    aggregate joined back on the name with a salted join, since one base
-    name (a voicemail greeting, say) can be shared by a large share of files.
+    so every request has its own name. One base name (a voicemail greeting, say)
+    can be shared by a large share of the files; the join on it has one row per
+    name on its other side, so Spark splits such a name at run time. ``files`` is
+    read twice and should be a stored table.
     """
     epoch = int(run_ts.replace(tzinfo=run_ts.tzinfo or dt.timezone.utc).timestamp())
     named = files.select(
@@ -112,7 +112,7 @@ def job_manifest(
     shared = named.groupBy("_base").agg(F.count(F.lit(1)).alias("_uses"))
     ext = F.lower(F.substring_index("file_name", ".", -1))
     formats = F.create_map(*[x for kv in MEDIA_FORMATS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    return salted_join(named, shared, "_base").select(
+    return named.join(shared, "_base").select(
         F.when(F.col("_uses") > 1, F.concat("_base", F.lit("_"), F.left(F.md5("file_key"), F.lit(8))))
         .otherwise(F.col("_base"))
         .alias("job_name"),

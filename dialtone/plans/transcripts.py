@@ -46,7 +46,8 @@ def unprocessed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One transcription request per unprocessed audio file."""
-    return ingest.job_manifest(unprocessed_files(spark, data_dir), MEDIA_ROOT, RUN_TS)
+    new = create_table(unprocessed_files(spark, data_dir), f"{fresh_folder(spark, 'new_files')}/files")
+    return ingest.job_manifest(new, MEDIA_ROOT, RUN_TS)
 
 
 def job_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Readers: Parquet tables in a folder, catalog tables, ragged records.
+"""Readers: Parquet tables in a folder, catalog tables, streams.
 
 A "data folder" holds one Parquet file or directory per table, named
 ``<table>.parquet``. Reads are lazy; the column pruning and filters of the
@@ -7,10 +7,9 @@ query that uses them reach the Parquet scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -35,30 +34,6 @@ def scan_table(
     return df.select(*columns) if columns else df
 
 
-def conform_records(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Give a frame exactly ``schema``: missing columns become typed NULLs, extras are dropped.
-
-    Columns present are cast to the declared type, so ragged inputs (records
-    that lack optional fields) end up with one stable schema, and an empty
-    input keeps it.
-    """
-    present = set(df.columns)
-    return df.select(
-        *[
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
-
-
-def records_frame(
-    spark: SparkSession, records: Iterable[dict], schema: T.StructType
-) -> DataFrame:
-    """A frame from a small list of dicts with a declared schema (absent keys are NULL)."""
-    rows = [tuple(r.get(f.name) for f in schema.fields) for r in records]
-    return spark.createDataFrame(rows, schema)
-
-
 FILE_LISTING_SCHEMA = T.StructType(
     [
         T.StructField("file_key", T.StringType()),

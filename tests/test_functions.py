@@ -1,72 +1,19 @@
-"""Column functions: hash draws, keys and the churn-risk rule."""
+"""Column functions: keys and the churn-risk rule."""
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
-from dialtone.functions import draws, keys, scoring
+from dialtone.functions import keys, scoring
 
 
-# Murmur3 results of Spark's hash for these argument types.
-HASH_VECTORS = [
-    ("CAST(7 AS BIGINT), 1", 2253575),
-    ("7, 1", -290518582),
-    ("CAST(7 AS BIGINT), CAST(1 AS BIGINT)", 1081708448),
-    ("'abcde', 1", 981792372),
-    ("'ab', DATE'2020-02-03', 1", 236725436),
-    ("'ab', '2020-02-03', 1", -870306413),
-    ("CAST(NULL AS STRING), 1", -559580957),
-]
-
-
-@pytest.mark.parametrize("args,expected", HASH_VECTORS)
-def test_hash_vectors(spark, args, expected):
-    assert spark.sql(f"SELECT hash({args}) AS h").first().h == expected
-
-
-def test_hash_bucket_is_abs_mod_and_never_overflows(spark):
-    df = spark.range(1, 2001).select(
-        draws.hash_bucket(["id"], 5, 100).alias("b"),
-        (F.abs(F.hash("id", F.lit(5)).cast("long")) % 100).alias("ref"),
-    )
-    assert df.filter("b <> ref").count() == 0
-    assert df.agg(F.min("b"), F.max("b")).first() == (0, 99)
-    # The smallest INT hash must not raise under ANSI mode.
-    one = spark.range(1).select(draws.hash_bucket([F.lit(-2147483648).cast("int")], 0, 7).alias("b"))
-    one.collect()
-
-
-def test_uniform_decimal_is_exact_half_up(spark):
+def test_gated_value(spark):
     row = spark.range(1).select(
-        draws.uniform_decimal([F.lit(7).cast("long")], 13, 30, 120).alias("d"),
-        draws.hash_bucket([F.lit(7).cast("long")], 13, 10000).alias("b"),
-    ).first()
-    exact = Decimal(30) + Decimal(row.b) / Decimal(10000) * Decimal(120)
-    assert row.d == exact.quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
-
-
-def test_cascade_uses_fresh_draws(spark):
-    df = spark.range(1, 20001).select(
-        draws.cascade_choice(["id"], [("Basic", 10, 25), ("Standard", 11, 60), ("Premium", 12, 85)], "Unlimited").alias("p")
-    )
-    shares = {r.p: r["count"] / 20000 for r in df.groupBy("p").count().collect()}
-    # 25%, then 60% of 75%, then 85% of 30%, then the rest.
-    for label, want in {"Basic": 0.25, "Standard": 0.45, "Premium": 0.255, "Unlimited": 0.045}.items():
-        assert abs(shares[label] - want) < 0.015
-
-
-def test_offset_date_and_gated_value(spark):
-    row = spark.range(1).select(
-        draws.offset_date([F.lit(1).cast("long")], 71, "2024-10-31", 180, lo=1, backward=True).alias("d"),
-        draws.gated_value(F.lit(False), F.lit(3)).alias("none"),
-        draws.gated_value(F.lit(False), F.lit(3), 0).alias("zero"),
-    ).first()
-    assert dt.date(2024, 5, 4) <= row.d <= dt.date(2024, 10, 30)
-    assert row.none is None and row.zero == 0
+        keys.gated_value(F.lit(False), F.lit(3)).alias("none"), keys.gated_value(F.lit(False), F.lit(3), 0).alias("zero"),
+        keys.gated_value(F.lit(True), F.lit(3)).alias("three")).first()
+    assert tuple(row) == (None, 0, 3)
 
 
 def test_keys_round_trip_and_widen(spark):

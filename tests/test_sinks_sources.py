@@ -96,20 +96,6 @@ def test_stored_and_expected_documents_are_compared(spark):
     assert sorted(map(tuple, got.collect())) == [("_x", "unclaimed", 0), ("a", "matched", 2), ("É", "unclaimed", 0), ("é", "missing", 1)]
 
 
-def test_conform_and_records_keep_one_schema(spark):
-    from dialtone.sources.tables import FILE_LISTING_SCHEMA, conform_records, records_frame
-
-    ragged = records_frame(spark, [{"file_key": "a/x.wav"}, {"file_key": "b/y.mp3", "size_bytes": 3}], FILE_LISTING_SCHEMA)
-    assert ragged.schema == FILE_LISTING_SCHEMA
-    assert sorted((r.file_key, r.size_bytes) for r in ragged.collect()) == [("a/x.wav", None), ("b/y.mp3", 3)]
-    partial = spark.createDataFrame([("k", 7, "extra")], "file_key string, size_bytes int, junk string")
-    out = conform_records(partial, FILE_LISTING_SCHEMA)
-    assert out.columns == FILE_LISTING_SCHEMA.names
-    assert dict(out.dtypes)["size_bytes"] == "bigint" and out.first().last_modified is None
-    empty = records_frame(spark, [], FILE_LISTING_SCHEMA)
-    assert empty.count() == 0 and empty.schema == FILE_LISTING_SCHEMA
-
-
 def test_create_never_overwrites(spark):
     from dialtone.sources.tables import scan_table
 
