@@ -15,7 +15,7 @@ groups is lost and no group is expanded into all its pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -132,18 +132,19 @@ def _passes(percent: int) -> Column:
 def _verified(met: DataFrame, texts: DataFrame, words_in_gram: int, percent: int) -> DataFrame:
     """The distinct pairs (a, b) among joined entries x and y whose whole sets are similar enough."""
     pairs = stored(met.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct())
-    wanted = IdFilter(pairs.select("a").union(pairs.select("b")))
 
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(wanted.rows(b, "doc_id") for b in batches):
-            found = list(gram_sets(batch.column("text"), words_in_gram))
-            sets = [g.view(np.int64) for g in found]
-            odd = [parities(g, PAIR_SKETCH_BITS) for g in found]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64())), pa.array([len(g) for g in found], pa.int64()),
-                 pa.array(odd, pa.list_(pa.int64()))], ["class", "grams", "n", "odd"])
+    def cut(ends: DataFrame, column: str, shape: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        """The size of the set of each text that ``ends`` (a, b) names, and what ``shape`` makes of the set."""
+        wanted = IdFilter(ends.select("a").union(ends.select("b")))
+
+        def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in chunks(wanted.rows(b, "doc_id") for b in batches):
+                sets = list(gram_sets(batch.column("text"), words_in_gram))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), pa.array([len(g) for g in sets], pa.int64()), pa.array([shape(g) for g in sets], pa.list_(pa.int64()))],
+                    ["class", "n", column])
 
-    sets = stored(texts.mapInArrow(grams, "class long, grams array<long>, n long, odd array<long>"))
+        return texts.mapInArrow(grams, f"class long, n long, {column} array<long>")
 
     def beside(left: DataFrame, right: DataFrame, *columns: str) -> DataFrame:
         """``columns`` of ``right`` for both ends of each pair, as ``a_`` and ``b_`` columns."""
@@ -151,13 +152,12 @@ def _verified(met: DataFrame, texts: DataFrame, words_in_gram: int, percent: int
             left = left.join(right.select(F.col("class").alias(end), *[F.col(c).alias(f"{end}_{c}") for c in columns]), end)
         return left
 
-    # Whole sets travel only for pairs whose long sketches allow the similarity.
+    # Whole sets are made, and travel, only for pairs whose long sketches allow the similarity.
     apart = F.aggregate(F.zip_with("a_odd", "b_odd", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, bits: n + bits)
-    alike = stored(beside(pairs, sets, "n", "odd").filter(
+    sketches = stored(cut(pairs, "odd", lambda grams: parities(grams, PAIR_SKETCH_BITS)))
+    alike = stored(beside(pairs, sketches, "n", "odd").filter(
         apart <= F.col("a_n") + F.col("b_n") - 2 * _least_overlap(F.col("a_n"), F.col("b_n"), percent)).select("a", "b").distinct())
-    left = IdFilter(alike.select("a").union(alike.select("b")))
-    whole = sets.select("class", "grams").mapInArrow(
-        lambda batches: (left.rows(b, "class") for b in batches), "class long, grams array<long>")
+    whole = cut(alike, "grams", lambda grams: grams.view(np.int64))
     both = F.size(F.array_intersect("a_grams", "b_grams"))
     return beside(alike, whole, "grams").filter(
         both * 100 >= (F.size("a_grams") + F.size("b_grams") - both) * percent).select("a", "b")

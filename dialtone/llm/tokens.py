@@ -18,6 +18,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 END_ID = 1
 #: Words kept by a worker; beyond that it starts anew, which costs time but changes no result.
 CACHED_WORDS = 400_000
+#: Encodings hold far more than the ids, so only so many exist at a time.
+ENCODED_AT_ONCE = 10_000
 
 
 def default_tokenizer() -> str:
@@ -42,8 +44,9 @@ class WordEncoder:
         self._runs: dict[str, bytes] = {}
 
     def _ids(self, tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        parts = (tokenizer.encode_batch_fast(texts[at : at + ENCODED_AT_ONCE], add_special_tokens=False)
+                 for at in range(0, len(texts), ENCODED_AT_ONCE))
+        return [np.array(e.ids, dtype="<u4").tobytes() for part in parts for e in part]
 
     def _learn(self, words: list[bytes]) -> None:
         plain, other = {}, []
