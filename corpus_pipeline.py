@@ -32,11 +32,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that is 80 % alike in 5-word grams.
 
-    A repeated id keeps one row. Rows without an id can't be told apart and all stay.
+    Of rows that repeat both id and text one stays; different texts under one id are
+    judged together and all stay or go. Rows without an id can't be told apart and all stay.
     """
     groups = similar_groups(docs.select("doc_id", "text"), words_in_gram=5, percent=80)
     extra = stored(groups.filter("component_id <> doc_id").select("doc_id").distinct())
-    named = docs.filter("doc_id is not null").join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    named = docs.filter("doc_id is not null").join(extra, "doc_id", "left_anti").withColumn(
+        "_text", F.xxhash64("text", F.col("text").isNull())).dropDuplicates(["doc_id", "_text"])
     return named.select(docs.columns).union(docs.filter("doc_id is null"))
 
 

@@ -21,17 +21,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialtone.llm.components import stored
-from dialtone.llm.words import chunks
+from dialtone.llm.words import chunks, kept_by_worker
 
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 START = "▁"
 #: Few words go on like a piece longer than this, so only these are looked up further.
 HEAD = 8
-#: Longer letter runs are scored in parts of this size, which keeps their probability above zero.
-PART = 32
 #: Probability of a character that no piece of the vocabulary covers.
 UNKNOWN = 1e-7
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
+#: Words whose prefix sums are held at a time.
+SUMMED_AT_ONCE = 10_000
 
 
 def default_vocabulary() -> str:
@@ -47,12 +47,8 @@ def read_pieces(path: str) -> list[str]:
 
 
 def letter_words(text: str | None) -> list[str]:
-    """Lower-case letter runs of a text, each with the start sign and in parts of bounded length."""
-    out = []
-    for w in WORD.findall((text or "").lower()):
-        w = START + w
-        out += [w] if len(w) <= PART else [w[i : i + PART] for i in range(0, len(w), PART)]
-    return out
+    """Lower-case letter runs of a text, each with the start sign."""
+    return [START + w for w in WORD.findall((text or "").lower())]
 
 
 class PieceModel:
@@ -76,33 +72,53 @@ class PieceModel:
                 miss = other if at == to - 1 else -1
                 yield at, to, np.array([ids.get(w[at:to], miss) for w in words])
 
-    def forward(self, words: list[str]) -> tuple[np.ndarray, list]:
-        """Summed probability of every prefix (position, word, language), and the arcs used."""
-        arcs, a = [], np.zeros((len(words[0]) + 1, len(words), self.p.shape[1]))
+    def forward(self, words: list[str], arcs: list | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Summed probability of every prefix (position, word, language), and the scales it is divided by.
+
+        Positions form blocks as long as the longest piece. A full block is divided by its
+        last sum, and what follows builds on that, so words of any length stay in range.
+        The arcs used are added to ``arcs``.
+        """
+        length, shape = len(words[0]), (len(words), self.p.shape[1])
+        a, scales, full = np.zeros((length + 1, *shape)), np.ones((self._block(length) + 1, *shape)), 0
         a[0] = 1
         for at, to, piece in self._arcs(words):
+            if to - 1 == full + self.longest:
+                full = to - 1
+                scales[self._block(full)] = a[full]
+                a[full - self.longest + 1 : full + 1] /= a[full].copy()
             has = np.flatnonzero(piece >= 0)
             if len(has):
                 a[to, has] += a[at, has] * self.p[piece[has]]
-                arcs.append((at, to, has, piece[has]))
-        return a, arcs
+                if arcs is not None:
+                    arcs.append((at, to, has, piece[has]))
+        return a, scales
+
+    def _block(self, position: int) -> int:
+        return -(-position // self.longest)
 
     def log_probabilities(self, words: Sequence[str]) -> np.ndarray:
         """Natural log of each word's probability in every language."""
         out, by_length = np.zeros((len(words), self.p.shape[1])), defaultdict(list)
         for i, w in enumerate(words):
             by_length[len(w)].append(i)
-        for own in by_length.values():
-            out[own] = np.log(self.forward([words[i] for i in own])[0][-1])
+        for same in by_length.values():
+            for at in range(0, len(same), SUMMED_AT_ONCE):
+                own = same[at : at + SUMMED_AT_ONCE]
+                a, scales = self.forward([words[i] for i in own])
+                out[own] = np.log(a[-1]) + np.log(scales).sum(0)
         return out
 
     def expected_pieces(self, words: list[str], counts: np.ndarray) -> np.ndarray:
         """Expected uses of each piece in words of one length, which occur ``counts`` times."""
-        a, arcs = self.forward(words)
+        arcs: list = []
+        a, scales = self.forward(words, arcs)
         b, used = np.zeros_like(a), np.zeros_like(self.p)
         b[-1] = counts[:, None] / a[-1]
         for at, to, has, piece in reversed(arcs):
             flow = b[to, has] * self.p[piece]
+            if self._block(at) < self._block(to):
+                flow /= scales[self._block(to), has]
             b[at, has] += flow
             np.add.at(used, piece, flow * a[at, has])
         return used
@@ -166,17 +182,6 @@ class TextScorer:
         return names, scores
 
 
-#: The scorer of this worker process and the run it belongs to, kept between tasks for its cached words.
-_current: dict[str, TextScorer] = {}
-
-
-def _scorer_of(run: str, broadcast) -> TextScorer:
-    if run not in _current:
-        _current.clear()
-        _current[run] = TextScorer(broadcast.value)
-    return _current[run]
-
-
 def identify_languages(docs: DataFrame, model: PieceModel) -> DataFrame:
     """All rows and columns of ``docs`` with ``lang_pred`` and ``lang_score``.
 
@@ -188,13 +193,12 @@ def identify_languages(docs: DataFrame, model: PieceModel) -> DataFrame:
     run = uuid.uuid4().hex
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _scorer_of(run, broadcast)
-        for batch in chunks(batches, "_utf8"):
+        scorer = kept_by_worker(run, lambda: TextScorer(broadcast.value))
+        for batch in chunks(batches):
             names, scores = scorer.predict(batch.column(batch.schema.get_field_index("text")).to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             [*batch.schema.names[:-1], "lang_pred", "lang_score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                                             [*batch.schema.names, "lang_pred", "lang_score"])
 
     kept = docs.drop("lang_pred", "lang_score")
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields)
-    return kept.withColumn("_utf8", F.coalesce(F.col("text"), F.lit("")).cast("binary")).mapInArrow(
-        predict, f"{kinds}, lang_pred string, lang_score double")
+    return kept.mapInArrow(predict, f"{kinds}, lang_pred string, lang_score double")

@@ -25,6 +25,7 @@ from dialtone.llm.components import stored
 from dialtone.llm.tokens import END_ID, read_definition, worker_encoder
 from dialtone.llm.words import chunks, utf8
 
+#: The program is solved at least once, and again while it leaves more pieces than this.
 LEFT_TO_BEST_FIT = 20_000
 PIECES_PER_RANK_GROUP = 50_000
 
@@ -69,14 +70,14 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[Counter,
     left, plan = Counter({k: v for k, v in counts.items() if k < capacity and v}), []
     if counts.get(capacity):
         plan.append((Counter({capacity: 1}), counts[capacity]))
-    while sum(left.values()) > LEFT_TO_BEST_FIT:
+    while left:
         before = len(plan)
         for found, times in cover(left, capacity):
             n = min(int(times), *(left[x] // k for x, k in found.items()))
             if n > 0:
                 plan.append((found, n))
                 left -= Counter({x: k * n for x, k in found.items()})
-        if len(plan) == before:
+        if len(plan) == before or left.total() <= LEFT_TO_BEST_FIT:
             break
     plan += best_fit(left, capacity)
     simple = best_fit(counts, capacity)

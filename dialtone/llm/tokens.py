@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
+from dialtone.llm.words import kept_by_worker
+
 END_ID = 1
 #: Words kept by a worker; beyond that it starts anew, which costs time but changes no result.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 #: Encodings hold far more than the ids, so only so many exist at a time.
 ENCODED_AT_ONCE = 10_000
 
@@ -72,10 +73,9 @@ class WordEncoder:
         return [b"".join(map(self._known.__getitem__, ws)) for ws in words]
 
 
-@lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> WordEncoder:
-    """One encoder for all tasks that a worker process runs."""
-    return WordEncoder(definition)
+    """One encoder for the tasks that a worker process runs in a row."""
+    return kept_by_worker(definition, lambda: WordEncoder(definition))
 
 
 def read_definition(path: str) -> str:

@@ -7,11 +7,13 @@ are handled a batch at a time, so no Python object is made per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,7 +115,7 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
     """Cut batches where about ``CHUNK_BYTES`` of text have gathered; a row always stays whole."""
     for batch in batches:
         column = batch.column(batch.schema.get_field_index(text))
-        total = np.cumsum([len(v.as_buffer()) for v in column])
+        total = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
         at = 0
         while at < batch.num_rows:
             before = total[at - 1] if at else 0
@@ -122,6 +124,20 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
             at = to
 
 
+_kept: dict[str, Any] = {}
+
+
+def kept_by_worker(key: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` returned for ``key``, kept between the tasks of a worker process.
+
+    Only the latest one is kept, so what one stage cached takes no memory in the next.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
 class IdFilter:
     """Marks of a set of ids in a fixed 512 KB, to drop most other rows before a shuffle.
 
