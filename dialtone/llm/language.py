@@ -29,9 +29,9 @@ START = "▁"
 HEAD = 8
 #: Probability of a character that no piece of the vocabulary covers.
 UNKNOWN = 1e-7
-CACHED_WORDS = 150_000
+CACHED_WORDS = 300_000
 #: Words whose prefix sums are held at a time.
-SUMMED_AT_ONCE = 10_000
+SUMMED_AT_ONCE = 50_000
 
 
 def default_vocabulary() -> str:
