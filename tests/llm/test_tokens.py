@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -18,8 +19,13 @@ TEXTS = [None, "", " \n", "It's HIS, they'LL 'sing' 42²½ ÀÉÎ ß naïve!! a.
          "日本語 テキスト x y\x1cz\x85", "µ ª º × ÷ ­ soft", "w" * 5000, "don't''s 'd'm"]
 
 
+@cache
+def tokenizer():
+    return Tokenizer.from_file(default_tokenizer())
+
+
 def plain_ids(text):
-    return Tokenizer.from_file(default_tokenizer()).encode(text or "", add_special_tokens=False).ids
+    return tokenizer().encode(text or "", add_special_tokens=False).ids
 
 
 def test_ids_equal_those_of_whole_texts():
