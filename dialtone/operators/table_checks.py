@@ -120,20 +120,27 @@ def validate_churn_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 def orphan_fact_rows(customers: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
     """Per fact table and unknown ``customer_id``: how many rows name no customer.
 
-    Each fact table is aggregated per customer first (map-side partial
-    counts, so a hot customer costs one row per task), then anti-joined with
-    the distinct customer keys.
+    All tables are counted per ``customer_id`` in one aggregate, with partial
+    counts before the shuffle, so a hot customer costs one row per task. A join
+    would not do: Spark moves an anti-join below the counts, and then shuffles
+    and sorts every fact row. A NULL names no customer.
     """
-    keys = customers.select("customer_id").distinct()
-    parts = []
-    for name, df in facts.items():
-        per_customer = df.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_rows"))
-        parts.append(
-            per_customer.join(keys, "customer_id", "left_anti").select(
-                F.lit(name).alias("table_name"), "customer_id", "n_rows"
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    known = customers.select("customer_id", F.lit(None).cast("string").alias("table_name"))
+    rows = reduce(
+        DataFrame.unionByName,
+        [df.select("customer_id", F.lit(name).alias("table_name")) for name, df in facts.items()],
+        known.filter(F.col("customer_id").isNotNull()),
+    )
+    counts = [
+        F.struct(F.lit(name).alias("table_name"), F.col(f"n{i}").alias("n_rows"))
+        for i, name in enumerate(facts)
+    ]
+    per_customer = rows.groupBy("customer_id").agg(
+        F.count_if(F.col("table_name").isNull()).alias("known"),
+        *(F.count_if(F.col("table_name") == name).alias(f"n{i}") for i, name in enumerate(facts)),
+    )
+    orphans = per_customer.filter("known = 0").select("customer_id", F.inline(F.array(*counts)))
+    return orphans.filter("n_rows > 0").select("table_name", "customer_id", "n_rows")
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:

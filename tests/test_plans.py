@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from dialtone.operators.table_checks import orphan_fact_rows
 from dialtone.plans import churn, endpoints, transcripts
 
 QUERIES = [
@@ -64,3 +65,12 @@ def test_numbering_gathers_only_partition_counts(spark, sf0001):
     lines = [ln.strip().lstrip("+-: ") for ln in _plan(churn.gap_free_row_numbers(spark, sf0001)).splitlines()]
     gathered = [lines[i + 1] for i, ln in enumerate(lines) if ln.startswith("Exchange SinglePartition")]
     assert gathered and all(g.startswith("HashAggregate(keys=[_part") for g in gathered)
+
+
+def test_orphan_rows_are_counted_before_the_shuffle(spark):
+    customers = spark.createDataFrame([("a",), ("a",), (None,)], "customer_id string")
+    rows = spark.createDataFrame([("a",), ("A",), ("A",), (None,), (None,), ("b",)], "customer_id string")
+    orphans = orphan_fact_rows(customers, {"x": rows, "y": rows.limit(2)})
+    assert sorted(map(tuple, orphans.collect()), key=str) == [("x", "A", 2), ("x", "b", 1), ("x", None, 2), ("y", "A", 1)]
+    plan = orphans._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan and "partial_count" in plan
