@@ -37,6 +37,17 @@ def test_ids_equal_those_of_whole_texts():
         assert np.frombuffer(ids, "<u4").tolist() == plain_ids(text)
 
 
+def test_runs_are_encoded_once_whatever_stands_around_them():
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcXYZ'.,!<>#09 éÉüßñÿ\t\n-_stdm", k=60)) for _ in range(500)]
+    encoder = WordEncoder(read_definition(default_tokenizer()))
+    for text, ids in zip(texts, encoder.encode([t.encode() for t in texts])):
+        assert np.frombuffer(ids, "<u4").tolist() == plain_ids(text)
+    encoder = WordEncoder(read_definition(default_tokenizer()))
+    encoder.encode(["Cat, cat! CAT. cat cat's".encode()])
+    assert set(encoder._known) == {"cat", ",", "!", ".", "'s"}
+
+
 def test_files_return_what_was_written(spark):
     rows = [(i % 9 if i else None, t) for i, t in enumerate(TEXTS)]
     files, dictionary = write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), fresh_folder(spark, "ids"), default_tokenizer())
